@@ -269,3 +269,101 @@ def traffic_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FI.late_arrival_by_date(clean(spark, tables_dir, keep=["received_at"], keep_timestamp=True))
+
+
+# ---------------------------------------------------------------- written tables
+
+def _output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A stable folder per job and input below the shared folder, so reruns replace their output."""
+    import hashlib
+
+    from weblens.session import job_dir
+
+    return job_dir(spark, job, hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+
+
+def ingest_clean_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean table and the quarantine in one pass, and return the clean table.
+
+    Runs the write when called.
+    """
+    from weblens.plans.ingest import read_clean, write_ingest
+
+    out = _output_dir(spark, "ingest_clean_logs", tables_dir)
+    write_ingest(lines(spark, tables_dir), T.month_names(spark, tables_dir), out)
+    return read_clean(spark, out)
+
+
+def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean table and the quarantine in one pass, and return the quarantine.
+
+    Runs the write when called.
+    """
+    from weblens.plans.ingest import read_quarantine, write_ingest
+
+    out = _output_dir(spark, "ingest_clean_logs", tables_dir)
+    write_ingest(lines(spark, tables_dir), T.month_names(spark, tables_dir), out)
+    return read_quarantine(spark, out)
+
+
+def dedupe_redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each delivered line once and return that table.  Runs the write when called."""
+    from weblens.plans.ingest import write_deduplicated
+
+    out = _output_dir(spark, "dedupe_redelivered_lines", tables_dir)
+    return write_deduplicated(T.access_lines(spark, tables_dir), out)
+
+
+def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse once, write every report of the analysis as a table, list them with row counts.
+
+    Runs the writes when called.
+    """
+    from weblens.plans.bundle import write_report_bundle
+
+    out = _output_dir(spark, "report_bundle", tables_dir)
+    return write_report_bundle(lines(spark, tables_dir), T.month_names(spark, tables_dir), out)
+
+
+def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from weblens.plans.bundle import chart_series as _chart_series
+
+    return _chart_series(clean(spark, tables_dir))
+
+
+def incremental_ingest_files(spark: SparkSession, tables_dir: str, *, step_days: int = 7) -> DataFrame:
+    """Ingest the log files as they were delivered, one run per ``step_days`` of deliveries.
+
+    Runs every cutoff in order into a fresh target, then a final run that
+    takes everything left, and returns the resulting clean table.  Runs the
+    jobs when called.
+    """
+    import uuid
+
+    from weblens.plans.incremental import IncrementalIngest, delivery_cutoffs, file_availability
+
+    all_lines = lines(spark, tables_dir)
+    files = T.log_files(spark, tables_dir)
+    months = T.month_names(spark, tables_dir)
+    ingest = IncrementalIngest(spark, _output_dir(spark, "incremental_ingest_files", tables_dir) + "/" + uuid.uuid4().hex)
+    for cutoff in delivery_cutoffs(file_availability(all_lines, files), step_days):
+        ingest.run_once(all_lines, files, months, as_of=cutoff)
+    ingest.run_once(all_lines, files, months, as_of=None)
+    return ingest.table()
+
+
+def upsert_daily_host_traffic(spark: SparkSession, tables_dir: str, *, period_days: int = 7) -> DataFrame:
+    """Merge the lines received in each ``period_days`` period, in order, into a fresh daily host table.
+
+    Runs the merges when called and returns the final table.
+    """
+    import uuid
+
+    from weblens.plans.upsert import DailyHostTraffic, arrival_batches, batch_lines
+
+    all_lines = T.access_lines(spark, tables_dir)
+    months = T.month_names(spark, tables_dir)
+    table = DailyHostTraffic(spark, _output_dir(spark, "upsert_daily_host_traffic", tables_dir) + "/" + uuid.uuid4().hex)
+    for seq, start, end in arrival_batches(all_lines, period_days):
+        table.merge(X.spread_lines(batch_lines(all_lines, start, end)), months, seq)
+    return table.table()
