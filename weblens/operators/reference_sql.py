@@ -382,3 +382,23 @@ UNION ALL SELECT 'status_log_count', position, CAST(status AS VARCHAR), ln(n) FR
 UNION ALL SELECT 'avg_daily_requests', CAST(row_number() OVER (ORDER BY day) AS INTEGER), CAST(day AS VARCHAR), avg_reqs FROM d
 UNION ALL SELECT 'not_found_by_day', CAST(row_number() OVER (ORDER BY day) AS INTEGER), CAST(day AS VARCHAR), CAST(n AS DOUBLE) FROM nd
 UNION ALL SELECT 'not_found_by_hour', CAST(row_number() OVER (ORDER BY hour) AS INTEGER), CAST(hour AS VARCHAR), CAST(n AS DOUBLE) FROM nh"""
+
+# The reports written by the report bundle, each with its row count.
+_BUNDLED = {
+    "content_size_stats": CONTENT_SIZE_STATS_SQL,
+    "status_frequency": STATUS_FREQUENCY_SQL,
+    "status_log_frequency": STATUS_LOG_FREQUENCY_SQL,
+    "top_hosts": TOP_HOSTS_SQL,
+    "top_endpoints": TOP_ENDPOINTS_SQL,
+    "top_error_endpoints": TOP_ERROR_ENDPOINTS_SQL,
+    "avg_daily_requests_per_host": AVG_DAILY_REQUESTS_PER_HOST_SQL,
+    "not_found_count": NOT_FOUND_COUNT_SQL,
+    "top_not_found_endpoints": TOP_NOT_FOUND_ENDPOINTS_SQL,
+    "top_not_found_hosts": TOP_NOT_FOUND_HOSTS_SQL,
+    "not_found_by_day": NOT_FOUND_BY_DAY_SQL,
+    "top_not_found_days": TOP_NOT_FOUND_DAYS_SQL,
+    "not_found_by_hour": NOT_FOUND_BY_HOUR_SQL,
+}
+REPORT_BUNDLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*) AS n_rows FROM ({sql})" for name, sql in _BUNDLED.items()
+)
