@@ -88,9 +88,14 @@ def load_month_lookup(month_names: DataFrame) -> dict[str, int] | None:
     return {r["abbr"]: r["month"] for r in rows if r["abbr"] is not None and r["month"] is not None}
 
 
-def clock_part(timestamp: Column, group: int) -> Column:
-    """One field of the wall-clock text before the blank of the time text."""
-    return extract(F.substring_index(timestamp, " ", 1), patterns.CLOCK, group)
+def clock_text(timestamp: Column) -> Column:
+    """The wall-clock text before the blank of the time text."""
+    return F.substring_index(timestamp, " ", 1)
+
+
+def clock_part(timestamp: Column, pos: int, length: int) -> Column:
+    """A fixed-position field of dd/Mon/yyyy:HH:mm:ss (positions are characters, 1-based)."""
+    return F.substring(clock_text(timestamp), pos, length)
 
 
 def wall_clock_time(timestamp: Column, month: Column) -> Column:
@@ -99,13 +104,16 @@ def wall_clock_time(timestamp: Column, month: Column) -> Column:
     ``month`` is the month number found for the month text (NULL when unknown).
     The clock text must be exactly dd/Mon/yyyy:HH:mm:ss with hour 00-23 and
     minute and second 00-59, and name a real date; anything else gives NULL.
+    One pattern test checks the shape, then the fields are read at fixed
+    positions.
     """
-    day = clock_part(timestamp, 1).try_cast("int")
-    year = clock_part(timestamp, 3).try_cast("int")
-    hour = clock_part(timestamp, 4).try_cast("int")
-    minute = clock_part(timestamp, 5).try_cast("int")
-    second = clock_part(timestamp, 6).try_cast("int")
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
+    well_formed = clock_text(timestamp).rlike(patterns.CLOCK)
+    day = clock_part(timestamp, 1, 2).try_cast("int")
+    year = clock_part(timestamp, 8, 4).try_cast("int")
+    hour = clock_part(timestamp, 13, 2).try_cast("int")
+    minute = clock_part(timestamp, 16, 2).try_cast("int")
+    second = clock_part(timestamp, 19, 2).try_cast("int")
+    in_range = well_formed & (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
         in_range,
         F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
@@ -113,7 +121,7 @@ def wall_clock_time(timestamp: Column, month: Column) -> Column:
 
 
 def month_text(timestamp: Column) -> Column:
-    return clock_part(timestamp, 2)
+    return clock_part(timestamp, 4, 3)
 
 
 def parse_time(timestamp: Column | str, months: Mapping[str, int]) -> Column:

@@ -367,3 +367,43 @@ def upsert_daily_host_traffic(spark: SparkSession, tables_dir: str, *, period_da
     for seq, start, end in arrival_batches(all_lines, period_days):
         table.merge(X.spread_lines(batch_lines(all_lines, start, end)), months, seq)
     return table.table()
+
+
+# ---------------------------------------------------------------- estimates and models
+
+def approx_unique_host_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from weblens.operators.approx import approx_unique_host_count as _f
+
+    return _f(clean(spark, tables_dir))
+
+
+def approx_daily_unique_hosts_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from weblens.operators.approx import approx_daily_unique_hosts_by_date as _f
+
+    return _f(clean(spark, tables_dir))
+
+
+def approx_content_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from weblens.operators.approx import approx_content_size_quantiles as _f
+
+    return _f(clean(spark, tables_dir))
+
+
+def approx_top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from weblens.operators.approx import approx_top_endpoints as _f
+
+    return _f(clean(spark, tables_dir))
+
+
+def host_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fits the clustering when called; the returned table assigns every host."""
+    from weblens.operators.behaviour import host_behaviour_clusters as _f
+
+    return _f(clean(spark, tables_dir))
+
+
+def hourly_request_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds where the data ends when called; the returned table is the next week's forecast."""
+    from weblens.operators.forecast import hourly_request_forecast as _f
+
+    return _f(clean(spark, tables_dir))

@@ -35,6 +35,11 @@ def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFra
     are dealt round-robin to ``min_partitions`` tasks (the session's default
     parallelism).  Input that already has enough splits is left alone, so on
     a large table this adds no shuffle.
+
+    Spark moves filters below a repartition, which would run the parsing
+    behind a filter (``status IS NOT NULL``, ``time IS NOT NULL``) in the
+    few input tasks after all.  A filter that reads the partition id is not
+    deterministic, so Spark keeps later filters above it, after the spread.
     """
     spark = lines.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
@@ -42,7 +47,7 @@ def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFra
         return lines
     if lines.rdd.getNumPartitions() >= target:
         return lines
-    return lines.repartition(target)
+    return lines.repartition(target).filter(F.spark_partition_id() >= 0)
 
 
 def sample_lines(lines: DataFrame, n: int = 15, *, order_by: Sequence[str] = ("log_file", "line_no", "line_id")) -> DataFrame:
