@@ -4,8 +4,9 @@ Requests are counted per wall-clock hour.  The data is taken to end at the
 last hour that still carries regular traffic, so a few lines with clocks
 days ahead do not move the end.  Hours without requests inside the history
 count as zero.  The model is seasonal: the forecast for an hour is the mean
-count of the same weekday and hour over the last ``history_days`` days, with
-a band of two standard deviations.  Everything runs as DataFrame jobs; the
+count of the same hour of day over the last ``history_days`` days, with a
+band of two standard deviations.  (A weekday-and-hour profile has only a
+handful of samples per slot and scored worse on held-out weeks.)  Everything runs as DataFrame jobs; the
 hour grids come from Spark's ``sequence`` and have one row per hour of the
 history or the horizon.
 """
@@ -52,7 +53,7 @@ def _hour_grid(spark, start: datetime, end: datetime) -> DataFrame:
 
 
 def _slot(col: str = "hour_start"):
-    return [F.dayofweek(col).alias("weekday"), F.hour(col).alias("hour")]
+    return [F.hour(col).alias("hour")]
 
 
 def hourly_request_forecast(
@@ -79,7 +80,7 @@ def hourly_request_forecast(
         .join(hourly.filter(F.col("hour_start").between(F.lit(start), F.lit(end))), "hour_start", "left")
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("double"))
     )
-    # At most 7 x 24 rows: one per weekday and hour.
+    # At most 24 rows: one per hour of day.
     profile = history.groupBy(*_slot()).agg(
         F.avg("n").alias("mean"),
         F.coalesce(F.stddev_samp("n"), F.lit(0.0)).alias("sd"),
@@ -88,7 +89,7 @@ def hourly_request_forecast(
     future = _hour_grid(spark, end + timedelta(hours=1), end + timedelta(hours=horizon_hours))
     return (
         future.select("hour_start", *_slot())
-        .join(F.broadcast(profile), ["weekday", "hour"], "left")
+        .join(F.broadcast(profile), ["hour"], "left")
         .select(
             "hour_start",
             F.coalesce(F.col("mean"), F.lit(0.0)).alias("forecast"),
