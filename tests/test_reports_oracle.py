@@ -65,6 +65,8 @@ PAIRS = [
     ("validate_file_manifest", S.VALIDATE_FILE_MANIFEST_SQL, False),
     ("traffic_by_server", S.TRAFFIC_BY_SERVER_SQL, False),
     ("late_arrival_by_date", S.LATE_ARRIVAL_BY_DATE_SQL, True),
+    ("top_user_agents", S.TOP_USER_AGENTS_SQL, True),
+    ("top_referrers", S.TOP_REFERRERS_SQL, True),
 ]
 
 

@@ -37,7 +37,18 @@ def to_int_or_null(text: Column, type_name: str) -> Column:
     return text.try_cast(type_name)
 
 
+def extract_host(value: Column | str = "value") -> Column:
+    """First token of the line; '' when the line has no whitespace after it."""
+    return extract(value, patterns.HOST)
+
+
+def extract_timestamp(value: Column | str = "value") -> Column:
+    """Bracketed time text with its offset, such as ``01/Mar/2026:10:00:00 -0500``."""
+    return extract(value, patterns.TIMESTAMP)
+
+
 def request_text(value: Column | str = "value") -> Column:
+    """The quoted request before the status."""
     return extract(value, patterns.REQUEST)
 
 
@@ -45,28 +56,51 @@ def request_part(request: Column, group: int) -> Column:
     return extract(request, patterns.REQUEST_PARTS, group)
 
 
-def parsed_fields(value: Column | str = "value") -> list[Column]:
-    """The seven parsed fields of a raw line, as named columns."""
+def extract_request(value: Column | str = "value") -> tuple[Column, Column, Column]:
+    """Method, endpoint and protocol of the request; all '' when it does not split."""
     request = request_text(value)
-    return [
-        extract(value, patterns.HOST).alias("host"),
-        extract(value, patterns.TIMESTAMP).alias("timestamp"),
-        request_part(request, 1).alias("method"),
-        request_part(request, 2).alias("endpoint"),
-        request_part(request, 4).alias("protocol"),
-        to_int_or_null(extract(value, patterns.STATUS), "int").alias("status"),
-        to_int_or_null(extract(value, patterns.CONTENT_SIZE), "bigint").alias("content_size"),
-    ]
+    return request_part(request, 1), request_part(request, 2), request_part(request, 4)
 
 
-def status_of(value: Column | str = "value") -> Column:
+def extract_status(value: Column | str = "value") -> Column:
+    """The three-digit status after the request, as INT; NULL when absent."""
     return to_int_or_null(extract(value, patterns.STATUS), "int")
 
 
-def content_size_of(value: Column | str = "value") -> Column:
+def extract_content_size(value: Column | str = "value") -> Column:
+    """The response size after the status, as BIGINT; NULL for '-' or when absent."""
     return to_int_or_null(extract(value, patterns.CONTENT_SIZE), "bigint")
 
 
+def has_referrer_agent(value: Column | str = "value") -> Column:
+    """Whether the line carries the Combined Log Format referrer and agent."""
+    return _col(value).rlike(patterns.REFERRER_AGENT)
+
+
+def extract_referrer(value: Column | str = "value") -> Column:
+    """The quoted referrer of a Combined Log Format line; '' otherwise."""
+    return extract(value, patterns.REFERRER_AGENT, 1)
+
+
+def extract_agent(value: Column | str = "value") -> Column:
+    """The quoted user agent of a Combined Log Format line; '' otherwise."""
+    return extract(value, patterns.REFERRER_AGENT, 2)
+
+
+def parsed_fields(value: Column | str = "value") -> list[Column]:
+    """The seven parsed fields of a raw line, as named columns."""
+    method, endpoint, protocol = extract_request(value)
+    return [
+        extract_host(value).alias("host"),
+        extract_timestamp(value).alias("timestamp"),
+        method.alias("method"),
+        endpoint.alias("endpoint"),
+        protocol.alias("protocol"),
+        extract_status(value).alias("status"),
+        extract_content_size(value).alias("content_size"),
+    ]
+
+
 def month_map(months: Mapping[str, int]) -> Column:
     """A literal map from month abbreviation to month number."""
     items: list[Column] = []

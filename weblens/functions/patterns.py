@@ -33,3 +33,7 @@ OFFSET = r"([+-])(\d{2})(\d{2})$"
 
 # A host name in dotted form: some text, a dot, then at least two characters.
 DOTTED_HOST = r"^\S+\.\S{2,}$"
+
+# Combined Log Format trailer after status and size: "referrer" "agent".
+# The agent runs to the last quote, since agents may contain quotes.
+REFERRER_AGENT = r'"\s\d{3}\s(?:\d+|-)\s+"([^"]*)"\s+"(.*)"\s*$'

@@ -257,6 +257,14 @@ def top_hosts_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_hosts_per_date(clean(spark, tables_dir))
 
 
+def top_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.top_user_agents(clean(spark, tables_dir, keep=["value"]))
+
+
+def top_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.top_referrers(clean(spark, tables_dir, keep=["value"]))
+
+
 # ---------------------------------------------------------------- files, servers, arrival
 
 def validate_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each audit is a single aggregate over one scan: the counts for every field or
 stage are conditional counts (``count_if``) in the same aggregate, and are
-turned into rows afterwards with ``stack``, so an audit never reads its input
+turned into rows afterwards with one ``explode``, so an audit never reads its input
 more than once, whatever the number of measures.
 """
 
@@ -68,12 +68,12 @@ def null_counts(parsed: DataFrame) -> DataFrame:
 
 def lines_missing_status(raw: DataFrame, column: str = "value") -> DataFrame:
     """Raw lines whose status does not parse."""
-    return raw.filter(P.status_of(column).isNull()).select(column)
+    return raw.filter(P.extract_status(column).isNull()).select(column)
 
 
 def lines_missing_size(raw: DataFrame, column: str = "value") -> DataFrame:
     """Raw lines whose response size does not parse, lines without status included."""
-    return raw.filter(P.content_size_of(column).isNull()).select(column)
+    return raw.filter(P.extract_content_size(column).isNull()).select(column)
 
 
 def blank_counts(clean: DataFrame) -> DataFrame:
@@ -91,8 +91,8 @@ def pattern_coverage(raw: DataFrame, column: str = "value") -> DataFrame:
         "host": P.extract(value, patterns.HOST) != "",
         "timestamp": P.extract(value, patterns.TIMESTAMP) != "",
         "request": value.rlike(patterns.REQUEST),
-        "status": P.status_of(value).isNotNull(),
-        "content_size": P.content_size_of(value).isNotNull(),
+        "status": P.extract_status(value).isNotNull(),
+        "content_size": P.extract_content_size(value).isNotNull(),
     }
     wide = raw.agg(
         F.count(F.lit(1)).alias("n_rows"),

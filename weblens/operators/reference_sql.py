@@ -49,7 +49,7 @@ parsed_lines AS (
 # The clean request table: lines with a status, missing sizes as 0.
 CLEAN_CTE = PARSED_LINES_CTE + r""",
 clean AS (
-  SELECT line_id, log_file, line_no, received_at, "timestamp", offset_seconds,
+  SELECT line_id, log_file, line_no, received_at, value, "timestamp", offset_seconds,
          host, method, endpoint, protocol, status, COALESCE(content_size, 0) AS content_size, time
   FROM parsed_lines
   WHERE status IS NOT NULL
@@ -383,6 +383,18 @@ UNION ALL SELECT 'avg_daily_requests', CAST(row_number() OVER (ORDER BY day) AS
 UNION ALL SELECT 'not_found_by_day', CAST(row_number() OVER (ORDER BY day) AS INTEGER), CAST(day AS VARCHAR), CAST(n AS DOUBLE) FROM nd
 UNION ALL SELECT 'not_found_by_hour', CAST(row_number() OVER (ORDER BY hour) AS INTEGER), CAST(hour AS VARCHAR), CAST(n AS DOUBLE) FROM nh"""
 
+_COMBINED = r"""'"\s\d{3}\s(?:\d+|-)\s+"([^"]*)"\s+"(.*)"\s*$'"""
+
+TOP_USER_AGENTS_SQL = "WITH " + CLEAN_CTE + f"""
+SELECT regexp_extract(value, {_COMBINED}, 2) AS agent, count(*) AS n_requests
+FROM clean WHERE regexp_matches(value, {_COMBINED})
+GROUP BY 1 ORDER BY n_requests DESC, agent LIMIT 20"""
+
+TOP_REFERRERS_SQL = "WITH " + CLEAN_CTE + f"""
+SELECT regexp_extract(value, {_COMBINED}, 1) AS referrer, count(*) AS n_requests
+FROM clean WHERE regexp_matches(value, {_COMBINED}) AND regexp_extract(value, {_COMBINED}, 1) NOT IN ('', '-')
+GROUP BY 1 ORDER BY n_requests DESC, referrer LIMIT 20"""
+
 # The reports written by the report bundle, each with its row count.
 _BUNDLED = {
     "content_size_stats": CONTENT_SIZE_STATS_SQL,

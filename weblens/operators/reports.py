@@ -337,3 +337,22 @@ def top_hosts_per_date(clean: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("date", "rank", "host", "n_requests")
     )
+
+
+# ---------------------------------------------------------------- Combined Log Format
+
+def top_user_agents(clean_with_line: DataFrame, k: int = 20, column: str = "value") -> DataFrame:
+    """The ``k`` user agents with the most requests, over clean lines that carry an agent.
+
+    ``clean_with_line`` is the clean table with the raw line kept.  Lines in
+    plain Common Log Format have no agent and are not counted.
+    """
+    rows = clean_with_line.filter(P.has_referrer_agent(column)).select(P.extract_agent(column).alias("agent"))
+    return top_k(count_by(rows, "agent"), ["agent"], k)
+
+
+def top_referrers(clean_with_line: DataFrame, k: int = 20, column: str = "value") -> DataFrame:
+    """The ``k`` referring pages with the most requests; an empty or ``-`` referrer is not a page."""
+    rows = clean_with_line.filter(P.has_referrer_agent(column)).select(P.extract_referrer(column).alias("referrer"))
+    rows = rows.filter(~F.col("referrer").isin("", "-"))
+    return top_k(count_by(rows, "referrer"), ["referrer"], k)
