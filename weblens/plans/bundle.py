@@ -41,7 +41,7 @@ def write_reports(
     output: str,
     reports: Mapping[str, Callable[[DataFrame], DataFrame]] = BUNDLE_REPORTS,
     *,
-    parallel_jobs: int = 4,
+    parallel_jobs: int = 8,
 ) -> DataFrame:
     """Write each report as its own table under ``output`` and list them with their row counts."""
     spark = clean.sparkSession
@@ -62,7 +62,7 @@ def write_report_bundle(
     months: DataFrame | Mapping[str, int],
     output: str,
     *,
-    parallel_jobs: int = 4,
+    parallel_jobs: int = 8,
 ) -> DataFrame:
     """Parse once into ``output/clean``, then write every report under ``output/reports``."""
     spark: SparkSession = lines.sparkSession

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
 from weblens.plans.clean import clean_logs
+from weblens.plans.lookup import semi_join_bounded
 from weblens.session import path_exists
 
 
@@ -89,7 +90,7 @@ class IncrementalIngest:
     def write_run(self, run: int, lines: DataFrame, months: DataFrame | Mapping[str, int]) -> None:
         """Clean the lines of the run's files and write them as the run's data (replacing any partial attempt)."""
         files = self.spark.read.parquet(f"{self.ledger}/run={run}").select("log_file")
-        taken = lines.join(files, "log_file", "left_semi")
+        taken = semi_join_bounded(lines, files, "log_file")
         clean_logs(taken, months).write.mode("overwrite").parquet(f"{self.data}/run={run}")
 
     def run_once(

@@ -1,0 +1,24 @@
+"""Joins against lists whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A list of at most this many keys is broadcast to every task (file names are
+# a few hundred bytes, so the copy stays in the tens of megabytes).
+MAX_BROADCAST_KEYS = 100_000
+
+
+def semi_join_bounded(big: DataFrame, keys: DataFrame, on: str, *, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` value is in ``keys``.
+
+    The key list is counted first (reading at most ``max_keys + 1`` rows);
+    when it is within the bound it is broadcast, so ``big`` is filtered where
+    it is read, without a shuffle.  A longer list is joined by shuffling both
+    sides, where adaptive execution splits a skewed key.
+    """
+    keys = keys.select(on).distinct()
+    if keys.limit(max_keys + 1).count() <= max_keys:
+        return big.join(F.broadcast(keys), on, "left_semi")
+    return big.join(keys, on, "left_semi")
