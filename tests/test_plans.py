@@ -188,3 +188,17 @@ def test_clusters_assign_every_host_once_with_exact_profiles(spark, small_dir, c
         n, endpoints, mean_bytes = exact[r["host"]]
         assert r["n_requests"] == n and r["n_endpoints"] == endpoints
         assert math.isclose(r["mean_bytes"], mean_bytes, rel_tol=1e-9)
+
+
+def test_distinct_estimates_count_the_blank_host(spark):
+    """Made-up hosts: one date has only the blank host, another a mix."""
+    from datetime import datetime
+
+    from weblens.operators.approx import approx_daily_unique_hosts_by_date, approx_unique_host_count
+
+    rows = [("", datetime(2026, 3, 1, 1)), ("", datetime(2026, 3, 1, 2)),
+            ("a.example", datetime(2026, 3, 2, 1)), ("", datetime(2026, 3, 2, 1)), ("A.EXAMPLE", None)]
+    clean = spark.createDataFrame(rows, "host STRING, time TIMESTAMP_NTZ")
+    assert approx_unique_host_count(clean).first()[0] == 3.0
+    got = {r[0]: r[1] for r in approx_daily_unique_hosts_by_date(clean).collect()}
+    assert got == {datetime(2026, 3, 1).date(): 1.0, datetime(2026, 3, 2).date(): 2.0, None: 1.0}

@@ -76,3 +76,31 @@ def test_report_matches_reference_sql(spark, scale, name, sql, ordered):
     tables_dir = data_dir(scale)
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same_rows(df, duck(tables_dir), sql, ordered=ordered)
+
+
+def test_sessions_across_chunk_borders(spark):
+    """Made-up requests placed around chunk borders, with gaps of exactly and just over the limit."""
+    from datetime import datetime, timedelta
+
+    from weblens.operators.sessions import host_sessions
+
+    t0 = datetime(2026, 3, 1, 5, 40, 0)
+    offsets = [0, 30 * 60, 60 * 60, 60 * 60, 90 * 60 + 1, 300 * 60, 330 * 60, 361 * 60, 362 * 60]
+    rows = [("h1", t0 + timedelta(seconds=s)) for s in offsets]
+    rows += [("h2", t0 + timedelta(hours=h)) for h in range(0, 30, 5)]
+    rows += [("", t0), ("", None)]
+    clean = spark.createDataFrame(rows, "host STRING, time TIMESTAMP_NTZ")
+    for chunk_hours in (1, 6, 24):
+        got = sorted((r[0], r[1], r[2], r[3]) for r in host_sessions(clean, chunk_hours=chunk_hours).collect())
+        expected = []
+        for host in sorted({h for h, t in rows if t is not None}):
+            times = sorted(t for h, t in rows if h == host and t is not None)
+            start = prev = times[0]
+            n = 1
+            for t in times[1:]:
+                if (t - prev).total_seconds() > 30 * 60:
+                    expected.append((host, start, prev, n))
+                    start, n = t, 0
+                prev, n = t, n + 1
+            expected.append((host, start, prev, n))
+        assert got == sorted(expected), chunk_hours

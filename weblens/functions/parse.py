@@ -165,13 +165,17 @@ def parse_time(timestamp: Column | str, months: Mapping[str, int]) -> Column:
 
 
 def offset_seconds(timestamp: Column | str) -> Column:
-    """UTC offset of the time text in seconds east of UTC; NULL without one."""
+    """UTC offset of the time text in seconds east of UTC; NULL without one.
+
+    One pattern test, then the sign, hours and minutes at fixed positions
+    from the end.
+    """
     ts = _col(timestamp)
-    sign = extract(ts, patterns.OFFSET, 1)
-    hours = extract(ts, patterns.OFFSET, 2).try_cast("int")
-    minutes = extract(ts, patterns.OFFSET, 3).try_cast("int")
+    hours = F.substring(ts, -4, 2).try_cast("int")
+    minutes = F.substring(ts, -2, 2).try_cast("int")
     magnitude = hours * 3600 + minutes * 60
-    return F.when(sign == "+", magnitude).when(sign == "-", -magnitude)
+    sign = F.substring(ts, -5, 1)
+    return F.when(ts.rlike(patterns.OFFSET), F.when(sign == "+", magnitude).otherwise(-magnitude))
 
 
 def wall_clock_epoch_seconds(time: Column | str) -> Column:

@@ -1,7 +1,9 @@
 """Approximate reports that stay cheap at any scale.
 
-* Distinct hosts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
-  sketch per group and per task, merged after the shuffle.
+* Distinct hosts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+  DataSketches): at most 2^lg_config_k small registers per group and task,
+  sparse while a group is small, merged after the shuffle.  With the default
+  lg_config_k of 14 the relative standard error is about 0.8%.
 * Size quantiles use Spark's ``percentile_approx`` sketch.
 * Heavy endpoints use mergeable Misra-Gries summaries: every task reduces its
   rows to at most ``m`` counters with vectorised pandas, Spark shuffles and
@@ -24,14 +26,21 @@ from weblens.operators.reports import top_k
 DEFAULT_QUANTILES = (0.5, 0.9, 0.95, 0.99)
 
 
-def approx_unique_host_count(clean: DataFrame, *, relative_error: float = 0.01) -> DataFrame:
-    return clean.agg(F.approx_count_distinct("host", relative_error).cast("double").alias("n_hosts_estimate"))
+def _distinct_estimate(column: str, lg_config_k: int):
+    # The sketch skips empty strings, so every value gets the same one-character
+    # prefix: '' still counts as a value and distinct values stay distinct.
+    keyed = F.concat(F.lit("h"), F.col(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k)).cast("double")
 
 
-def approx_daily_unique_hosts_by_date(clean: DataFrame, *, relative_error: float = 0.01) -> DataFrame:
+def approx_unique_host_count(clean: DataFrame, *, lg_config_k: int = 14) -> DataFrame:
+    return clean.agg(_distinct_estimate("host", lg_config_k).alias("n_hosts_estimate"))
+
+
+def approx_daily_unique_hosts_by_date(clean: DataFrame, *, lg_config_k: int = 14) -> DataFrame:
     return (
         clean.groupBy(P.calendar_date().alias("date"))
-        .agg(F.approx_count_distinct("host", relative_error).cast("double").alias("total_hosts_estimate"))
+        .agg(_distinct_estimate("host", lg_config_k).alias("total_hosts_estimate"))
         .orderBy(F.col("date").asc_nulls_last())
     )
 

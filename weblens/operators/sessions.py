@@ -2,9 +2,14 @@
 
 A window over all of one host's requests would put a busy host (a proxy can
 send a third of all lines) into a single task.  Instead the timeline is cut
-into fixed chunks: sessions are found inside each (host, chunk) in parallel,
-and then stitched across chunk borders using only one summary row per
-(host, chunk).  The result is exact for any chunk length.
+into fixed chunks, and requests are shuffled once, by (host, chunk), so a
+busy host is spread over as many tasks as it has chunks.  Inside each chunk
+the visits are found with a window and collapsed to one row each.  Those
+pieces are then stitched per host: a piece continues the previous one when
+the gap between them is within the limit.  A host has at most one piece per
+visit plus one per chunk, and a host's visits are bounded by the time span
+divided by the gap, however many requests it sends, so the stitching window
+stays small.  The result is exact for any chunk length.
 """
 
 from __future__ import annotations
@@ -24,48 +29,37 @@ def host_sessions(clean: DataFrame, *, gap_minutes: int = 30, chunk_hours: int =
     """
     gap = gap_minutes * 60
     chunk = chunk_hours * 3600
-    # One row per (host, second) with its number of requests: repeats and
-    # bursts in the same second collapse before anything is sorted.
-    per_second = (
+    timed = (
         clean.filter(F.col("time").isNotNull())
-        .groupBy("host", "time")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("t", P.wall_clock_epoch_seconds("time"))
+        .select("host", "time", P.wall_clock_epoch_seconds("time").alias("t"))
         .withColumn("chunk", F.floor(F.col("t") / chunk))
     )
-    # Sessions inside each (host, chunk).
+    # One shuffle by (host, chunk); the per-second count and the window below
+    # both reuse that partitioning.
+    per_second = timed.repartition("host", "chunk").groupBy("host", "chunk", "time", "t").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     in_chunk = Window.partitionBy("host", "chunk").orderBy("t")
+    previous = F.lag("t").over(in_chunk)
     local = per_second.withColumn(
-        "starts", (F.lag("t").over(in_chunk).isNull() | ((F.col("t") - F.lag("t").over(in_chunk)) > gap)).cast("int")
-    ).withColumn("local_sid", F.sum("starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    # One summary row per (host, chunk): first and last second, local session count.
-    summary = local.groupBy("host", "chunk").agg(
+        "starts", (previous.isNull() | ((F.col("t") - previous) > gap)).cast("int")
+    ).withColumn("piece", F.sum("starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = local.groupBy("host", "chunk", "piece").agg(
         F.min("t").alias("first_t"),
         F.max("t").alias("last_t"),
-        F.max("local_sid").alias("n_local"),
-    )
-    # Across chunks: the first local session continues the previous chunk's last
-    # one when the gap between them is within the limit.  Global session number
-    # of (chunk, s) = local sessions in earlier chunks + s - continuations so far.
-    by_chunk = Window.partitionBy("host").orderBy("chunk")
-    upto = by_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("last_t").over(by_chunk)
-    offsets = (
-        summary.withColumn("continues", (prev_last.isNotNull() & ((F.col("first_t") - prev_last) <= gap)).cast("long"))
-        .withColumn("locals_before", F.coalesce(F.sum("n_local").over(before), F.lit(0)))
-        .withColumn("continues_upto", F.sum("continues").over(upto))
-        .withColumn("offset", F.col("locals_before") - F.col("continues_upto"))
-        .select("host", "chunk", "offset")
-    )
-    return (
-        local.join(offsets, ["host", "chunk"])
-        .withColumn("sid", F.col("offset") + F.col("local_sid"))
-        .groupBy("host", "sid")
-        .agg(
-            F.min("time").alias("session_start"),
-            F.max("time").alias("session_end"),
-            F.sum("n").alias("n_requests"),
-        )
-        .select("host", "session_start", "session_end", F.col("n_requests").cast("bigint"))
+        F.min("time").alias("session_start"),
+        F.max("time").alias("session_end"),
+        F.sum("n").alias("n_requests"),
     )
+    # Stitch pieces of a host in time order: a piece opens a new visit unless
+    # it starts within the gap after the previous piece ended.
+    by_host = Window.partitionBy("host").orderBy("first_t")
+    before = F.lag("last_t").over(by_host)
+    stitched = pieces.withColumn(
+        "opens", (before.isNull() | ((F.col("first_t") - before) > gap)).cast("int")
+    ).withColumn("visit", F.sum("opens").over(by_host.rowsBetween(Window.unboundedPreceding, 0)))
+    return stitched.groupBy("host", "visit").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("n_requests").cast("bigint").alias("n_requests"),
+    ).select("host", "session_start", "session_end", "n_requests")

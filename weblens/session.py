@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,22 +47,12 @@ def fresh_job_dir(spark: SparkSession, name: str) -> str:
     return job_dir(spark, name, uuid.uuid4().hex)
 
 
-def local_path(uri: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return uri
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any Hadoop file system the session can reach."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
+    """Whether a path exists, asked of the Hadoop file system that owns it.
+
+    A path without a scheme resolves against the cluster's default file
+    system, exactly as Spark's readers and writers resolve it.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
