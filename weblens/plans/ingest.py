@@ -22,6 +22,12 @@ from weblens.plans.clean import add_time, fill_content_size, parse_logs
 CLEAN = "clean"
 QUARANTINED = "quarantined"
 ORIGIN_COLUMNS = ("line_id", "log_file", "line_no")
+# The written table; ``outcome`` is its partition column.
+INGEST_SCHEMA = (
+    "line_id BIGINT, log_file STRING, line_no BIGINT, value STRING, host STRING, timestamp STRING, "
+    "method STRING, endpoint STRING, protocol STRING, status INT, content_size BIGINT, "
+    "time TIMESTAMP_NTZ, outcome STRING"
+)
 QUARANTINE_COLUMNS = (
     "line_id", "log_file", "line_no", "value",
     "host", "timestamp", "method", "endpoint", "protocol", "content_size",
@@ -58,12 +64,14 @@ def write_ingest(lines: DataFrame, months: DataFrame | Mapping[str, int], output
 
 def read_clean(spark: SparkSession, output: str) -> DataFrame:
     """The clean request table written by ``write_ingest``."""
-    return spark.read.parquet(output).filter(F.col("outcome") == CLEAN).select(*P.CLEAN_COLUMNS)
+    table = spark.read.schema(INGEST_SCHEMA).parquet(output)
+    return table.filter(F.col("outcome") == CLEAN).select(*P.CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The lines set aside by ``write_ingest``, with their origin."""
-    return spark.read.parquet(output).filter(F.col("outcome") == QUARANTINED).select(*QUARANTINE_COLUMNS)
+    table = spark.read.schema(INGEST_SCHEMA).parquet(output)
+    return table.filter(F.col("outcome") == QUARANTINED).select(*QUARANTINE_COLUMNS)
 
 
 def write_deduplicated(lines: DataFrame, output: str) -> DataFrame:
