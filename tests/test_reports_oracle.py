@@ -104,3 +104,13 @@ def test_sessions_across_chunk_borders(spark):
                 prev, n = t, n + 1
             expected.append((host, start, prev, n))
         assert got == sorted(expected), chunk_hours
+
+
+def test_parse_rejected_lines_match_the_quarantine_sql(spark, odd_dir):
+    from weblens.operators.quality import parse_rejected_lines
+    from weblens.sources import tables as T
+
+    rejected = parse_rejected_lines(T.access_lines(spark, odd_dir)).select(
+        "line_id", "log_file", "line_no", "value", "host", "timestamp", "method", "endpoint", "protocol", "content_size"
+    )
+    assert_same_rows(rejected, duck(odd_dir), S.QUARANTINE_REJECTED_LINES_SQL)

@@ -119,7 +119,7 @@ def audit_logs(raw: DataFrame, months: DataFrame | Mapping[str, int], column: st
     return _rows(wide, "metric", [(n, [F.col(n).cast("bigint")]) for n in names], ["n"])
 
 
-def rejected_lines(lines: DataFrame, *, column: str = "value", keep: tuple[str, ...] = ("line_id", "log_file", "line_no")) -> DataFrame:
+def parse_rejected_lines(lines: DataFrame, *, column: str = "value", keep: tuple[str, ...] = ("line_id", "log_file", "line_no")) -> DataFrame:
     """Lines the cleaning drops (no status), with their origin and the fields that still parse."""
     parsed = parse_logs(lines, column=column, keep=[*keep, column])
     return parsed.filter(F.col("status").isNull()).select(
