@@ -88,3 +88,17 @@ def test_watermarked_hourly_counts_never_exceed_the_exact_counts(spark, odd):
         assert key in exact and n <= exact[key]
     # Most lines arrive within the allowed lateness, so most of the traffic is counted.
     assert sum(got.values()) >= 0.5 * sum(exact.values())
+
+
+def test_update_log_snapshots_give_the_same_table(spark, odd):
+    """Snapshots after every batch: reads start from the newest snapshot."""
+    base = job_dir(spark, "tests", "stream", uuid.uuid4().hex)
+    landing, out, ckpt = base + "/landing", base + "/out", base + "/checkpoint"
+    first, second = _halves(spark, odd)
+    first.coalesce(2).write.mode("append").parquet(landing)
+    second.coalesce(2).write.mode("append").parquet(landing)
+    log = SJ.UpdateLog(out, ["status"], snapshot_every=1)
+    counts = SJ.R.count_by(SJ.clean_logs(SJ.line_stream(spark, landing), T.month_names(spark, odd)), "status")
+    SJ._start_update_log(counts, log, ckpt, None).awaitTermination()
+    assert spark.read.parquet(log.snapshots).select("through").distinct().count() >= 2
+    assert_same_rows(log.current(spark), duck(odd), S.STATUS_FREQUENCY_SQL)

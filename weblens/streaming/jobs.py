@@ -55,18 +55,51 @@ def _lookup(months: DataFrame | Mapping[str, int]) -> Mapping[str, int] | DataFr
 
 
 class UpdateLog:
-    """Changed rows of a running aggregate, one folder per micro-batch."""
+    """Changed rows of a running aggregate, one folder per micro-batch.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    Every ``snapshot_every`` batches the current table is also written as a
+    snapshot (``<path>/_snapshots/through=N``); reading the current table then
+    takes the newest snapshot and only the batch folders after it, so reads
+    stay bounded however long the stream runs.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], *, snapshot_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+        self.snapshots = f"{self.path}/_snapshots"
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshot(changes.sparkSession, batch_id)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row of every key over all committed micro-batches."""
+    def snapshot(self, spark: SparkSession, through: int) -> None:
+        """Write the current table as of batch ``through``."""
+        self.current(spark, through=through).write.mode("overwrite").parquet(
+            f"{self.snapshots}/through={through}"
+        )
+
+    def _latest_snapshot(self, spark: SparkSession, through: int | None) -> tuple[int, DataFrame] | None:
+        if not path_exists(spark, self.snapshots):
+            return None
+        snaps = spark.read.parquet(self.snapshots)
+        if through is not None:
+            snaps = snaps.filter(F.col("through") <= through)
+        last = snaps.agg(F.max("through")).first()[0]
+        if last is None:
+            return None
+        return last, snaps.filter(F.col("through") == last).drop("through")
+
+    def current(self, spark: SparkSession, *, through: int | None = None) -> DataFrame:
+        """The latest row of every key over all committed micro-batches (up to ``through``)."""
         log = spark.read.parquet(self.path)
+        if through is not None:
+            log = log.filter(F.col("batch_id") <= through)
+        base = self._latest_snapshot(spark, through)
+        if base is not None:
+            last, rows = base
+            log = log.filter(F.col("batch_id") > last).unionByName(rows.withColumn("batch_id", F.lit(last)))
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
