@@ -213,3 +213,41 @@ def test_input_folder_is_left_alone(spark, small_dir):
 
     jobs.top_hosts(spark, small_dir).collect()
     assert sorted(os.listdir(small_dir)) == before
+
+
+def test_clean_on_split_input_has_no_exchange(spark, small_dir, tmp_path):
+    """With enough input splits the parse and clean run where the data is read."""
+    from weblens.sources import tables as T
+
+    many = tmp_path / "many"
+    T.access_lines(spark, small_dir).repartition(16).write.parquet(str(many))
+    lines = spread_lines(spark.read.parquet(str(many)), min_partitions=4)
+    months = T.month_names(spark, small_dir)
+    plan = clean_logs(lines, months)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_every_top_k_is_a_per_partition_top_k(spark, small_dir):
+    from weblens import jobs
+
+    clean = jobs.clean(spark, small_dir)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for report in (R.top_hosts, R.top_endpoints, R.top_error_endpoints, R.top_not_found_endpoints,
+                       R.top_not_found_hosts, R.top_not_found_days, R.top_hosts_dotted,
+                       R.top_endpoints_by_bytes, R.top_not_found_host_endpoints):
+            plan = report(clean)._jdf.queryExecution().executedPlan().toString()
+            assert "TakeOrderedAndProject" in plan, report.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_scale_settings_size_partitions_from_input():
+    from weblens.session import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    large = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 * 1024)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

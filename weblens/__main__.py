@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--size-for-input", action="store_true",
+                        help="size shuffle partitions and input splits from the tables' byte count")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(_job_names()))
@@ -43,6 +45,11 @@ def main(argv: list[str] | None = None) -> int:
     from weblens import jobs
 
     spark = SparkSession.builder.appName(f"weblens {args.job}").getOrCreate()
+    if args.size_for_input:
+        from weblens.session import apply_scale_settings
+
+        for key, value in apply_scale_settings(spark, args.tables_dir).items():
+            print(f"{key}={value}", file=sys.stderr)
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

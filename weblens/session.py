@@ -57,3 +57,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path``, from the file system's listing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def scale_settings(total_input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Session settings sized for an input of ``total_input_bytes`` on ``total_cores`` cores.
+
+    * Input splits of 256 MiB and shuffle partitions of roughly 256 MiB of
+      input each (at least twice the cores), which adaptive execution then
+      coalesces or splits at run time from the real shuffle sizes.
+    * Skewed join partitions are split, and a few output files may stay open
+      per task so partitioned writes (clean and quarantined rows) need no sort.
+    * Streaming state lives in RocksDB, off the JVM heap, because exact
+      distinct counts keep one entry per (date, host).
+    """
+    split = 256 * 1024 * 1024
+    partitions = max(2 * total_cores, -(-total_input_bytes // split))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Size the session for the tables under ``tables_dir`` and return what was set.
+
+    Settings that cannot change in a running session are skipped.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = scale_settings(input_bytes(spark, tables_dir), cores)
+    applied = {}
+    for key, value in settings.items():
+        try:
+            spark.conf.set(key, value)
+            applied[key] = value
+        except Exception:
+            continue
+    return applied
