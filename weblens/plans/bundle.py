@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblens.operators import reports as R
@@ -49,8 +49,10 @@ def write_reports(
     def run(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
         name, build = item
         path = f"{output.rstrip('/')}/{name}"
-        build(clean).write.mode("overwrite").parquet(path)
-        return name, spark.read.parquet(path).count()
+        # The row count is gathered while the report is written, not by a second job.
+        rows = Observation(f"rows_{name}")
+        build(clean).observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        return name, int(rows.get["n"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         counts = list(pool.map(run, reports.items()))
