@@ -67,6 +67,7 @@ PAIRS = [
     ("late_arrival_by_date", S.LATE_ARRIVAL_BY_DATE_SQL, True),
     ("top_user_agents", S.TOP_USER_AGENTS_SQL, True),
     ("top_referrers", S.TOP_REFERRERS_SQL, True),
+    ("not_found_storms", S.NOT_FOUND_STORMS_SQL, True),
 ]
 
 

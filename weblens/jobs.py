@@ -207,6 +207,13 @@ def not_found_spike_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.not_found_spike_hours(clean(spark, tables_dir))
 
 
+def not_found_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs one small aggregate job at call time to get the spike threshold."""
+    from weblens.operators.storms import not_found_storms as _f
+
+    return _f(clean(spark, tables_dir))
+
+
 def broken_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.broken_link_report(clean(spark, tables_dir))
 

@@ -395,6 +395,21 @@ SELECT regexp_extract(value, {_COMBINED}, 1) AS referrer, count(*) AS n_requests
 FROM clean WHERE regexp_matches(value, {_COMBINED}) AND regexp_extract(value, {_COMBINED}, 1) NOT IN ('', '-')
 GROUP BY 1 ORDER BY n_requests DESC, referrer LIMIT 20"""
 
+NOT_FOUND_STORMS_SQL = "WITH " + CLEAN_CTE + """,
+h AS (SELECT date_trunc('hour', time) AS hs, count(*) AS n FROM clean
+      WHERE status = 404 AND time IS NOT NULL GROUP BY 1),
+s AS (SELECT avg(n) AS m, stddev_samp(n) AS sd FROM h),
+sp AS (SELECT hs, n FROM h, s WHERE sd IS NOT NULL AND sd > 0 AND n > m + 3 * sd),
+g AS (SELECT hs, n, CAST(epoch(hs) / 3600 AS BIGINT) - row_number() OVER (ORDER BY hs) AS grp FROM sp),
+st AS (SELECT grp, min(hs) AS storm_start, max(hs) + INTERVAL 1 HOUR AS storm_end,
+              CAST(count(*) AS INTEGER) AS n_hours, sum(n) AS n_requests FROM g GROUP BY grp),
+e AS (SELECT g.grp, c.endpoint, count(*) AS k FROM clean c JOIN g ON date_trunc('hour', c.time) = g.hs
+      WHERE c.status = 404 GROUP BY 1, 2),
+t AS (SELECT grp, endpoint, k, row_number() OVER (PARTITION BY grp ORDER BY k DESC, endpoint) AS r FROM e)
+SELECT st.storm_start, st.storm_end, st.n_hours, CAST(st.n_requests AS BIGINT) AS n_requests,
+       t.endpoint AS top_endpoint, t.k AS top_endpoint_requests
+FROM st JOIN t ON t.grp = st.grp AND t.r = 1 ORDER BY st.storm_start"""
+
 # The reports written by the report bundle, each with its row count.
 _BUNDLED = {
     "content_size_stats": CONTENT_SIZE_STATS_SQL,

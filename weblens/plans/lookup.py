@@ -22,3 +22,11 @@ def semi_join_bounded(big: DataFrame, keys: DataFrame, on: str, *, max_keys: int
     if keys.limit(max_keys + 1).count() <= max_keys:
         return big.join(F.broadcast(keys), on, "left_semi")
     return big.join(keys, on, "left_semi")
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: str | list[str], *, how: str = "inner",
+                 max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is counted to be within ``max_rows``."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
