@@ -102,3 +102,34 @@ def test_update_log_snapshots_give_the_same_table(spark, odd):
     SJ._start_update_log(counts, log, ckpt, None).awaitTermination()
     assert spark.read.parquet(log.snapshots).select("through").distinct().count() >= 2
     assert_same_rows(log.current(spark), duck(odd), S.STATUS_FREQUENCY_SQL)
+
+
+def test_streams_read_raw_log_files(spark, tmp_path):
+    """Made-up log lines in gzip and plain files feed the same streaming jobs."""
+    import gzip
+
+    lines = [
+        'a.example - - [01/Mar/2026:10:00:00 -0500] "GET /a HTTP/1.0" 200 10',
+        'b.example - - [01/Mar/2026:10:05:00 -0500] "GET /missing HTTP/1.0" 404 -',
+        "truncated-record",
+        "",
+        'a.example - - [31/Apr/2026:10:00:00 -0500] "GET /a HTTP/1.0" 200 7',
+    ]
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    with gzip.open(drop / "access_log-1.gz", "wt") as f:
+        f.write("\n".join(lines[:3]) + "\n")
+    (drop / "access_log-2").write_text("\n".join(lines[3:]) + "\n")
+    base = job_dir(spark, "tests", "stream", uuid.uuid4().hex)
+    months = {"Feb": 2, "Mar": 3, "Apr": 4}
+    SJ.start_status_frequency_stream(SJ.text_line_stream(spark, str(drop)), months, base + "/out",
+                                     base + "/ckpt").awaitTermination()
+    got = {r["status"]: r["n_requests"] for r in SJ.status_frequency_log(base + "/out").current(spark).collect()}
+    assert got == {200: 2, 404: 1}
+    SJ.start_clean_stream(SJ.text_line_stream(spark, str(drop)), months, base + "/clean",
+                          base + "/ckpt2").awaitTermination()
+    clean = read_clean(spark, base + "/clean")
+    assert clean.count() == 3 and clean.filter(F.col("time").isNull()).count() == 1
+    quarantined = read_quarantine(spark, base + "/clean").collect()
+    assert sorted(r["value"] for r in quarantined) == ["", "truncated-record"]
+    assert all(r["log_file"].endswith(("access_log-1.gz", "access_log-2")) for r in quarantined)

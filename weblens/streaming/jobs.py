@@ -1,8 +1,9 @@
 """Structured Streaming jobs over log lines as they arrive.
 
 The source is a landing folder into which the collector drops files of
-lines (Parquet, with the ``access_lines`` columns); ``line_stream`` reads it
-a few files per micro-batch, in arrival order.  Every job keeps its
+lines: Parquet with the ``access_lines`` columns (``line_stream``) or raw
+gzip and plain log files (``text_line_stream``), read a few files per
+micro-batch, in arrival order.  Every job keeps its
 progress and state in a checkpoint folder, so it can be stopped and
 restarted at any point without losing or double counting lines.
 
@@ -43,6 +44,27 @@ def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1) -
     )
 
 
+def text_line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1) -> DataFrame:
+    """Raw log files (gzip or plain) dropped into ``folder``, as lines in the same layout.
+
+    The file's path stands in for ``log_file`` and its modification time for
+    ``received_at``; text files carry no line ids or numbers, so those are
+    NULL.
+    """
+    raw = (
+        spark.readStream.format("text")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(folder)
+    )
+    return raw.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.col("_metadata.file_path").alias("log_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value"),
+    )
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
