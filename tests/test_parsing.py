@@ -49,6 +49,7 @@ CASES = [
     (BASE.replace(" -0400", ""), ("a.example.net", "", "GET", "/a", "HTTP/1.0", 200, 10)),
 ]
 
+# Invented time texts and the wall-clock time each should give (None: no time).
 TIMES = [
     ("01/Jul/1995:00:00:01 -0400", dt.datetime(1995, 7, 1, 0, 0, 1)),
     ("02/Apr/1995:02:30:00 -0500", dt.datetime(1995, 4, 2, 2, 30, 0)),
@@ -146,6 +147,7 @@ def test_edge_lines_match_reference_sql(spark, case_lines, tmp_path):
 
 
 def test_dotted_host_rule(spark):
+    # Invented host names.
     hosts = ["a.example.net", "localhost", "::1", "backup", "a.b", "a.bc", ".abc", "x.y.z", "", "10.0.0.1"]
     df = spark.createDataFrame([(h,) for h in hosts], "host STRING")
     got = [r[0] for r in df.select(P.dotted_host("host")).collect()]
@@ -153,6 +155,7 @@ def test_dotted_host_rule(spark):
 
 
 def test_read_logs_mixed_codecs(spark, tmp_path):
+    # Made-up file contents: CRLF, a blank line and invalid UTF-8 bytes.
     root = tmp_path / "logs"
     (root / "web1").mkdir(parents=True)
     with gzip.open(root / "web1" / "access_log-1.gz", "wb") as f:

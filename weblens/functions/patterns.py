@@ -1,11 +1,15 @@
 """Regular expressions that split a Common Log Format line into fields.
 
 Every field is taken from the first match of its own pattern, so a damaged
-line still yields the fields that survive.  The patterns use only syntax that
-Java regular expressions and RE2 read the same way, so the SQL oracle used in
-the tests agrees with Spark on every line.
+line still yields the fields that survive.  Patterns that use ``.`` or ``$``
+start with Java's UNIX_LINES flag ``(?d)``: only ``\n`` then ends a line, so
+``.`` matches any other character (such as U+0085) and ``$`` means the end of
+the text, as in RE2 and most other engines.
 """
 
+# Java's UNIX_LINES flag.
+_UNIX_LINES = "(?d)"
+
 # First token of the line, up to the first whitespace.
 HOST = r"^(\S+)\s"
 
@@ -13,27 +17,27 @@ HOST = r"^(\S+)\s"
 TIMESTAMP = r"\[([^\]\s]+ [+-]\d{4})\]"
 
 # Quoted request, the shortest quoted text followed by a three-digit status.
-REQUEST = r'"(.*?)"\s\d{3}(\s|$)'
+REQUEST = _UNIX_LINES + r'"(.*?)"\s\d{3}(\s|$)'
 
 # Split of the request text: method, endpoint (may hold blanks), protocol.
 # Group 1 is the method, group 2 the endpoint and group 4 the protocol.
-REQUEST_PARTS = r"^(\S+)\s+(\S.*?)(\s+(HTTP/\S+))?\s*$"
+REQUEST_PARTS = _UNIX_LINES + r"^(\S+)\s+(\S.*?)(\s+(HTTP/\S+))?\s*$"
 
 # Three-digit status right after the closing quote of the request.
-STATUS = r'"\s(\d{3})(\s|$)'
+STATUS = _UNIX_LINES + r'"\s(\d{3})(\s|$)'
 
 # Response size right after the status; "-" does not match.
-CONTENT_SIZE = r'"\s\d{3}\s(\d+)(\s|$)'
+CONTENT_SIZE = _UNIX_LINES + r'"\s\d{3}\s(\d+)(\s|$)'
 
 # The wall-clock part of the time text: dd/Mon/yyyy:HH:mm:ss, nothing else.
-CLOCK = r"^(\d{2})/(.{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+CLOCK = _UNIX_LINES + r"^(\d{2})/(.{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
 
 # The trailing UTC offset of the time text.
-OFFSET = r"([+-])(\d{2})(\d{2})$"
+OFFSET = _UNIX_LINES + r"([+-])(\d{2})(\d{2})$"
 
 # A host name in dotted form: some text, a dot, then at least two characters.
-DOTTED_HOST = r"^\S+\.\S{2,}$"
+DOTTED_HOST = _UNIX_LINES + r"^\S+\.\S{2,}$"
 
 # Combined Log Format trailer after status and size: "referrer" "agent".
 # The agent runs to the last quote, since agents may contain quotes.
-REFERRER_AGENT = r'"\s\d{3}\s(?:\d+|-)\s+"([^"]*)"\s+"(.*)"\s*$'
+REFERRER_AGENT = _UNIX_LINES + r'"\s\d{3}\s(?:\d+|-)\s+"([^"]*)"\s+"(.*)"\s*$'
