@@ -44,22 +44,48 @@ def extract_host(value: Column | str = "value") -> Column:
 
 def extract_timestamp(value: Column | str = "value") -> Column:
     """Bracketed time text with its offset, such as ``01/Mar/2026:10:00:00 -0500``."""
-    return extract(value, patterns.TIMESTAMP)
+    return extract(value, patterns.TIMESTAMP_LINEAR)
 
 
 def request_text(value: Column | str = "value") -> Column:
-    """The quoted request before the status."""
-    return extract(value, patterns.REQUEST)
+    """The quoted request before the status, '' when there is none."""
+    v = _col(value)
+    after_first_quote = v.substr(F.instr(v, '"') + 1, F.length(v) + 1)
+    return extract(after_first_quote, patterns.REQUEST_FROM_FIRST_QUOTE)
 
 
-def request_part(request: Column, group: int) -> Column:
-    return extract(request, patterns.REQUEST_PARTS, group)
+def has_request(value: Column | str = "value") -> Column:
+    """Whether the line has a quoted request followed by a status (even an empty one)."""
+    v = _col(value)
+    after_first_quote = v.substr(F.instr(v, '"') + 1, F.length(v) + 1)
+    return after_first_quote.rlike(patterns.REQUEST_FROM_FIRST_QUOTE)
+
+
+def _rtrim_blanks(text: Column) -> Column:
+    return F.rtrim(text, F.lit(patterns.WHITESPACE))
+
+
+def split_request(request: Column) -> tuple[Column, Column, Column]:
+    """Method, endpoint and protocol of a request text; all '' when it does not split.
+
+    The method is the first token; the endpoint runs from the next non-blank
+    to the end without trailing blanks, except that a last token starting
+    with ``HTTP/`` (and longer than that) after a blank is the protocol.
+    """
+    method = extract(request, patterns.REQUEST_METHOD)
+    rest = _rtrim_blanks(extract(request, patterns.REQUEST_REST))
+    last = F.reverse(extract(F.reverse(rest), patterns.FIRST_TOKEN))
+    has_protocol = last.startswith("HTTP/") & (F.length(last) > 5) & (F.length(rest) > F.length(last))
+    endpoint = F.when(
+        has_protocol, _rtrim_blanks(rest.substr(F.lit(1), F.length(rest) - F.length(last)))
+    ).otherwise(rest)
+    protocol = F.when(has_protocol, last).otherwise(F.lit(""))
+    return method, endpoint, protocol
 
 
 def extract_request(value: Column | str = "value") -> tuple[Column, Column, Column]:
     """Method, endpoint and protocol of the request; all '' when it does not split."""
-    request = request_text(value)
-    return request_part(request, 1), request_part(request, 2), request_part(request, 4)
+    return split_request(request_text(value))
 
 
 def extract_status(value: Column | str = "value") -> Column:
@@ -194,9 +220,15 @@ def instant_epoch_seconds(instant: Column | str) -> Column:
 
 
 def dotted_host(host: Column | str = "host") -> Column:
-    """The host if it has a dotted form, otherwise ''."""
+    """The host if it has a dotted form, otherwise ''.
+
+    Dotted: no blanks, and a dot with at least one character before it and
+    at least two after it (a substring search, linear in the host's length).
+    """
     h = _col(host)
-    return F.when(h.rlike(patterns.DOTTED_HOST), h).otherwise(F.lit(""))
+    inner = h.substr(F.lit(2), F.length(h) - 3)
+    dotted = (F.length(h) >= 4) & ~h.rlike(r"\s") & (F.instr(inner, ".") > 0)
+    return F.when(dotted, h).otherwise(F.lit(""))
 
 
 def calendar_date(time: Column | str = "time") -> Column:

@@ -41,3 +41,25 @@ DOTTED_HOST = _UNIX_LINES + r"^\S+\.\S{2,}$"
 # Combined Log Format trailer after status and size: "referrer" "agent".
 # The agent runs to the last quote, since agents may contain quotes.
 REFERRER_AGENT = _UNIX_LINES + r'"\s\d{3}\s(?:\d+|-)\s+"([^"]*)"\s+"(.*)"\s*$'
+
+# Linear-time forms of the patterns above, used by the parser.  Java's
+# backtracking engine would take time quadratic in the length of some junk
+# lines (thousands of quotes, '[' or blanks); these forms give the same
+# results on every line without a line break, in time linear in its length.
+
+# The request, matched from just after the first quote of the line: when no
+# closing quote and status follow the first quote, none follow a later one.
+REQUEST_FROM_FIRST_QUOTE = _UNIX_LINES + r'^(.*?)"\s\d{3}(\s|$)'
+
+# The time text starts at the first '[' of a run of characters that are
+# neither blank nor ']'; a later '[' of the same run ends at the same place.
+TIMESTAMP_LINEAR = r"(?:^|[\]\s])[^\]\s\[]*+\[([^\]\s]++ [+-]\d{4})\]"
+
+# The request split into its first token and the rest (from the first
+# non-blank after the blanks that follow it).
+REQUEST_METHOD = r"^(\S+)\s+\S"
+REQUEST_REST = _UNIX_LINES + r"^\S+\s+(\S.*)$"
+FIRST_TOKEN = r"^(\S+)"
+
+# The characters \s stands for.
+WHITESPACE = " \t\n\x0b\x0c\r"

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
-from weblens.functions import patterns
 from weblens.plans.clean import add_time, parse_logs
 
 
@@ -88,9 +87,9 @@ def pattern_coverage(raw: DataFrame, column: str = "value") -> DataFrame:
     """How many lines each field's pattern matches and misses."""
     value = F.col(column)
     matched = {
-        "host": P.extract(value, patterns.HOST) != "",
-        "timestamp": P.extract(value, patterns.TIMESTAMP) != "",
-        "request": value.rlike(patterns.REQUEST),
+        "host": P.extract_host(value) != "",
+        "timestamp": P.extract_timestamp(value) != "",
+        "request": P.has_request(value),
         "status": P.extract_status(value).isNotNull(),
         "content_size": P.extract_content_size(value).isNotNull(),
     }
