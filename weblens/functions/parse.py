@@ -49,16 +49,12 @@ def extract_timestamp(value: Column | str = "value") -> Column:
 
 def request_text(value: Column | str = "value") -> Column:
     """The quoted request before the status, '' when there is none."""
-    v = _col(value)
-    after_first_quote = v.substr(F.instr(v, '"') + 1, F.length(v) + 1)
-    return extract(after_first_quote, patterns.REQUEST_FROM_FIRST_QUOTE)
+    return extract(value, patterns.REQUEST_FROM_FIRST_QUOTE)
 
 
 def has_request(value: Column | str = "value") -> Column:
     """Whether the line has a quoted request followed by a status (even an empty one)."""
-    v = _col(value)
-    after_first_quote = v.substr(F.instr(v, '"') + 1, F.length(v) + 1)
-    return after_first_quote.rlike(patterns.REQUEST_FROM_FIRST_QUOTE)
+    return _col(value).rlike(patterns.REQUEST_FROM_FIRST_QUOTE)
 
 
 def _rtrim_blanks(text: Column) -> Column:

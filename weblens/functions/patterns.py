@@ -47,9 +47,9 @@ REFERRER_AGENT = _UNIX_LINES + r'"\s\d{3}\s(?:\d+|-)\s+"([^"]*)"\s+"(.*)"\s*$'
 # lines (thousands of quotes, '[' or blanks); these forms give the same
 # results on every line without a line break, in time linear in its length.
 
-# The request, matched from just after the first quote of the line: when no
-# closing quote and status follow the first quote, none follow a later one.
-REQUEST_FROM_FIRST_QUOTE = _UNIX_LINES + r'^(.*?)"\s\d{3}(\s|$)'
+# The request, matched from the first quote of the line: when no closing
+# quote and status follow the first quote, none follow a later one.
+REQUEST_FROM_FIRST_QUOTE = _UNIX_LINES + r'^[^"]*+"(.*?)"\s\d{3}(\s|$)'
 
 # The time text starts at the first '[' of a run of characters that are
 # neither blank nor ']'; a later '[' of the same run ends at the same place.
