@@ -68,6 +68,7 @@ PAIRS = [
     ("top_user_agents", S.TOP_USER_AGENTS_SQL, True),
     ("top_referrers", S.TOP_REFERRERS_SQL, True),
     ("not_found_storms", S.NOT_FOUND_STORMS_SQL, True),
+    ("endpoint_normalised_counts", S.ENDPOINT_NORMALISED_COUNTS_SQL, False),
 ]
 
 
@@ -115,3 +116,13 @@ def test_parse_rejected_lines_match_the_quarantine_sql(spark, odd_dir):
         "line_id", "log_file", "line_no", "value", "host", "timestamp", "method", "endpoint", "protocol", "content_size"
     )
     assert_same_rows(rejected, duck(odd_dir), S.QUARANTINE_REJECTED_LINES_SQL)
+
+
+def test_normalised_path_rules(spark):
+    from weblens.operators.reports import normalised_path
+
+    # Invented endpoints.
+    cases = [("/A/B/?x=1", "/a/b"), ("/", "/"), ("//", "/"), ("", ""), ("/Ü/x#top", "/Ü/x"), ("/p?q=/a/", "/p"),
+             ("?only=query", ""), ("/x//", "/x")]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "endpoint STRING")
+    assert [r[0] for r in df.select(normalised_path()).collect()] == [want for _, want in cases]

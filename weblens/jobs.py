@@ -264,6 +264,10 @@ def top_hosts_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_hosts_per_date(clean(spark, tables_dir))
 
 
+def endpoint_normalised_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.endpoint_normalised_counts(clean(spark, tables_dir))
+
+
 def top_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_user_agents(clean(spark, tables_dir, keep=["value"]))
 

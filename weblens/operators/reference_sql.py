@@ -410,6 +410,15 @@ SELECT st.storm_start, st.storm_end, st.n_hours, CAST(st.n_requests AS BIGINT) A
        t.endpoint AS top_endpoint, t.k AS top_endpoint_requests
 FROM st JOIN t ON t.grp = st.grp AND t.r = 1 ORDER BY st.storm_start"""
 
+ENDPOINT_NORMALISED_COUNTS_SQL = "WITH " + CLEAN_CTE + """,
+p AS (SELECT endpoint, status, split_part(split_part(endpoint, '?', 1), '#', 1) AS path FROM clean),
+n AS (SELECT endpoint, status, path,
+             rtrim(translate(path, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '/') AS folded FROM p)
+SELECT CASE WHEN folded = '' AND path <> '' THEN '/' ELSE folded END AS path,
+       count(*) AS n_requests, count(DISTINCT endpoint) AS n_variants,
+       count(*) FILTER (WHERE status = 404) AS n_not_found
+FROM n GROUP BY 1"""
+
 # The reports written by the report bundle, each with its row count.
 _BUNDLED = {
     "content_size_stats": CONTENT_SIZE_STATS_SQL,

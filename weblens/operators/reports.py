@@ -356,3 +356,34 @@ def top_referrers(clean_with_line: DataFrame, k: int = 20, column: str = "value"
     rows = clean_with_line.filter(P.has_referrer_agent(column)).select(P.extract_referrer(column).alias("referrer"))
     rows = rows.filter(~F.col("referrer").isin("", "-"))
     return top_k(count_by(rows, "referrer"), ["referrer"], k)
+
+
+# ---------------------------------------------------------------- endpoint variants
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def normalised_path(endpoint: Column | str = "endpoint") -> Column:
+    """The endpoint without query string or fragment, ASCII letters in lower case, no trailing '/'.
+
+    The root stays '/', and an empty endpoint stays ''.  Only ASCII letters
+    are folded, so the result does not depend on a locale's case rules.
+    """
+    e = F.col(endpoint) if isinstance(endpoint, str) else endpoint
+    path = F.substring_index(F.substring_index(e, "?", 1), "#", 1)
+    folded = F.rtrim(F.translate(path, _UPPER, _LOWER), F.lit("/"))
+    return F.when((folded == "") & (path != ""), F.lit("/")).otherwise(folded)
+
+
+def endpoint_normalised_counts(clean: DataFrame) -> DataFrame:
+    """Requests per normalised path, with how many raw endpoint variants fell into it and its 404s."""
+    return (
+        clean.select(normalised_path().alias("path"), "endpoint", "status")
+        .groupBy("path")
+        .agg(
+            F.count(F.lit(1)).alias("n_requests"),
+            F.count_distinct("endpoint").alias("n_variants"),
+            F.count_if(F.col("status") == NOT_FOUND).alias("n_not_found"),
+        )
+    )
