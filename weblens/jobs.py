@@ -203,12 +203,12 @@ def not_found_share_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def not_found_spike_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs one small aggregate job at call time to get the mean and deviation."""
+    """Checkpoints the 404s per date-hour and reads back their mean and deviation when called."""
     return R.not_found_spike_hours(clean(spark, tables_dir))
 
 
 def not_found_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs one small aggregate job at call time to get the spike threshold."""
+    """Checkpoints the 404s per hour and endpoint and reads back the spike threshold when called."""
     from weblens.operators.storms import not_found_storms as _f
 
     return _f(clean(spark, tables_dir))
@@ -415,14 +415,14 @@ def approx_top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fits the clustering when called; the returned table assigns every host."""
+    """Checkpoints the host profiles and fits the clustering when called; the table assigns every host."""
     from weblens.operators.behaviour import host_behaviour_clusters as _f
 
     return _f(clean(spark, tables_dir))
 
 
 def hourly_request_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finds where the data ends when called; the returned table is the next week's forecast."""
+    """Checkpoints the hourly counts and finds where the data ends when called; returns the next week's forecast."""
     from weblens.operators.forecast import hourly_request_forecast as _f
 
     return _f(clean(spark, tables_dir))

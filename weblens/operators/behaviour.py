@@ -16,6 +16,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblens.session import shared_dir
+
 FEATURES = (
     "log_requests",
     "night_share",
@@ -59,8 +61,14 @@ def host_profiles(clean: DataFrame) -> DataFrame:
 
 
 def host_behaviour_clusters(clean: DataFrame, *, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """``host, cluster`` plus the profile columns the clusters were built from."""
-    profiles = host_profiles(clean)
+    """``host, cluster`` plus the profile columns the clusters were built from.
+
+    The profiles (one row per host) are computed once and checkpointed to the
+    shared folder, so scaling, k-means iterations and the final assignment
+    read them instead of parsing the raw lines again for every pass.
+    """
+    shared_dir(clean.sparkSession)
+    profiles = host_profiles(clean).checkpoint()
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),

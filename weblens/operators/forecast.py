@@ -18,6 +18,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblens.session import shared_dir
+
 # A day carries regular traffic when it has at least this share of the median daily count.
 REGULAR_SHARE = 0.2
 
@@ -69,7 +71,9 @@ def hourly_request_forecast(
     held-out hours); by default the history ends where the data ends.
     """
     spark = clean.sparkSession
-    hourly = hourly_counts(clean)
+    # One row per hour of data: computed once, then read by every step below.
+    shared_dir(spark)
+    hourly = hourly_counts(clean).checkpoint()
     end = train_until or data_end(hourly)
     schema = "hour_start TIMESTAMP_NTZ, forecast DOUBLE, lower DOUBLE, upper DOUBLE, n_history BIGINT"
     if end is None:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
+from weblens.session import shared_dir
 
 NOT_FOUND = 404
 OK = 200
@@ -228,28 +229,28 @@ def not_found_share_by_date(clean: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
-def not_found_spike_hours(clean: DataFrame, *, threshold: float = 3.0) -> DataFrame:
-    """Date-hours whose 404 count lies more than ``threshold`` standard deviations above the mean.
+def spike_rows(counts: DataFrame, *, threshold: float = 3.0, measure: str = "n_requests") -> DataFrame:
+    """Rows whose ``measure`` lies more than ``threshold`` sample standard deviations above the mean, with ``z``.
 
-    The mean and deviation are two numbers computed by one aggregate over the
-    (small) table of date-hours; they are read back and applied as literals,
-    so the test needs no join.
+    The mean and deviation are two numbers from one aggregate over ``counts``
+    (a small table, such as one row per date-hour); they are read back and
+    applied as literals, so the test needs no join.  No rows when the
+    deviation is NULL or 0.
     """
-    hours = not_found_by_date_hour(clean)
-    stats = hours.agg(
-        F.avg(F.col("n_requests").cast("double")).alias("m"),
-        F.stddev_samp(F.col("n_requests").cast("double")).alias("s"),
-    ).first()
+    n = F.col(measure).cast("double")
+    stats = counts.agg(F.avg(n).alias("m"), F.stddev_samp(n).alias("s")).first()
     m, s = stats["m"], stats["s"]
-    empty = hours.select("date", "hour", "n_requests", F.lit(None).cast("double").alias("z")).limit(0)
     if m is None or s is None or s == 0:
-        return empty
-    n = F.col("n_requests").cast("double")
-    return (
-        hours.filter(n > F.lit(m) + F.lit(threshold) * F.lit(s))
-        .withColumn("z", (n - F.lit(m)) / F.lit(s))
-        .orderBy("date", "hour")
-    )
+        return counts.withColumn("z", F.lit(None).cast("double")).limit(0)
+    return counts.filter(n > F.lit(m) + F.lit(threshold) * F.lit(s)).withColumn("z", (n - F.lit(m)) / F.lit(s))
+
+
+def not_found_spike_hours(clean: DataFrame, *, threshold: float = 3.0) -> DataFrame:
+    """Date-hours whose 404 count lies more than ``threshold`` standard deviations above the mean."""
+    # One row per date-hour with 404s, computed once for the statistics and the test.
+    shared_dir(clean.sparkSession)
+    hours = not_found_by_date_hour(clean).checkpoint()
+    return spike_rows(hours, threshold=threshold).select("date", "hour", "n_requests", "z").orderBy("date", "hour")
 
 
 def broken_link_report(clean: DataFrame) -> DataFrame:

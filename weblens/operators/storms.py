@@ -13,15 +13,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
-from weblens.operators.reports import not_found_requests, not_found_spike_hours
+from weblens.operators.reports import not_found_requests, spike_rows
 from weblens.plans.lookup import join_bounded
+from weblens.session import shared_dir
 
 
 def not_found_storms(clean: DataFrame, *, threshold: float = 3.0) -> DataFrame:
     """``storm_start, storm_end, n_hours, n_requests, top_endpoint, top_endpoint_requests``."""
-    spikes = not_found_spike_hours(clean, threshold=threshold).select(
-        F.expr("timestampadd(HOUR, hour, CAST(date AS TIMESTAMP_NTZ))").alias("hour_start"), "n_requests"
+    spark = clean.sparkSession
+    # 404s per (hour, endpoint): the only pass over the lines, checkpointed,
+    # then read for the hourly counts and for each storm's endpoints.
+    shared_dir(spark)
+    per_endpoint_hour = (
+        not_found_requests(clean)
+        .filter(F.col("time").isNotNull())
+        .groupBy(F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("hour_start"), "endpoint")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
+    hours = per_endpoint_hour.groupBy("hour_start").agg(F.sum("n").alias("n_requests"))
+    spikes = spike_rows(hours, threshold=threshold).select("hour_start", "n_requests")
     # Spike hours are at most 24 per day of data, so they are ordered in one
     # partition; consecutive hours share (hour number - position).
     index = (P.wall_clock_epoch_seconds("hour_start") / 3600).cast("long")
@@ -30,18 +41,15 @@ def not_found_storms(clean: DataFrame, *, threshold: float = 3.0) -> DataFrame:
         F.min("hour_start").alias("storm_start"),
         F.expr("timestampadd(HOUR, 1, max(hour_start))").alias("storm_end"),
         F.count(F.lit(1)).cast("int").alias("n_hours"),
-        F.sum("n_requests").alias("n_requests"),
+        F.sum("n_requests").cast("bigint").alias("n_requests"),
     )
-    hours = grouped.select("hour_start", "storm")
-    in_storms = not_found_requests(clean).filter(F.col("time").isNotNull()).select(
-        F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("hour_start"), "endpoint"
-    )
-    per_endpoint = join_bounded(in_storms, hours, "hour_start").groupBy("storm", "endpoint").agg(
-        F.count(F.lit(1)).alias("top_endpoint_requests")
+    storm_hours = grouped.select("hour_start", "storm")
+    per_storm = join_bounded(per_endpoint_hour, storm_hours, "hour_start").groupBy("storm", "endpoint").agg(
+        F.sum("n").cast("bigint").alias("top_endpoint_requests")
     )
     best = Window.partitionBy("storm").orderBy(F.col("top_endpoint_requests").desc(), F.col("endpoint").asc())
     top = (
-        per_endpoint.withColumn("r", F.row_number().over(best))
+        per_storm.withColumn("r", F.row_number().over(best))
         .filter(F.col("r") == 1)
         .select("storm", F.col("endpoint").alias("top_endpoint"), "top_endpoint_requests")
     )

@@ -58,7 +58,9 @@ class DailyHostTraffic:
 
     def merge(self, batch_lines: DataFrame, months: DataFrame | Mapping[str, int], seq: int) -> bool:
         """Merge one batch of raw lines as batch number ``seq``; False when nothing was left to merge."""
-        batch = daily_host_traffic(clean_logs(batch_lines, months))
+        # The batch's per-(date, host) sums, computed once for every use below.
+        shared_dir(self.spark)
+        batch = daily_host_traffic(clean_logs(batch_lines, months)).checkpoint()
         if self.exists():
             stored = self._stored()
             touched = batch.select("date").distinct()
