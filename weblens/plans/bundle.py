@@ -3,8 +3,10 @@
 ``write_report_bundle`` parses the raw lines a single time by writing the
 clean table (see ``weblens.plans.ingest``), then computes each report from
 that columnar table, where each report reads only the columns it needs.  The
-reports are independent jobs, so they are submitted together from a few
-threads and Spark runs them side by side on the cluster.
+404 reports, six of the thirteen, read a small table of the 404 responses
+written once after the clean table, instead of scanning the clean table six
+times.  The reports are independent jobs, so they are submitted together
+from a few threads and Spark runs them side by side on the cluster.
 """
 
 from __future__ import annotations
@@ -18,7 +20,11 @@ from pyspark.sql import functions as F
 from weblens.operators import reports as R
 from weblens.plans.ingest import read_clean, write_ingest
 
-# The reports of the original analysis, by name.
+# The reports of the original analysis, by name; the 404 reports read only the 404 rows.
+NOT_FOUND_REPORTS = (
+    "not_found_count", "top_not_found_endpoints", "top_not_found_hosts",
+    "not_found_by_day", "top_not_found_days", "not_found_by_hour",
+)
 BUNDLE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "content_size_stats": R.content_size_stats,
     "status_frequency": R.status_frequency,
@@ -41,17 +47,23 @@ def write_reports(
     output: str,
     reports: Mapping[str, Callable[[DataFrame], DataFrame]] = BUNDLE_REPORTS,
     *,
+    not_found: DataFrame | None = None,
     parallel_jobs: int = 8,
 ) -> DataFrame:
-    """Write each report as its own table under ``output`` and list them with their row counts."""
+    """Write each report as its own table under ``output`` and list them with their row counts.
+
+    When ``not_found`` (the clean rows with status 404) is given, the 404
+    reports read it instead of ``clean``.
+    """
     spark = clean.sparkSession
 
     def run(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
         name, build = item
+        source = not_found if (not_found is not None and name in NOT_FOUND_REPORTS) else clean
         path = f"{output.rstrip('/')}/{name}"
         # The row count is gathered while the report is written, not by a second job.
         rows = Observation(f"rows_{name}")
-        build(clean).observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        build(source).observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
         return name, int(rows.get["n"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
@@ -66,12 +78,14 @@ def write_report_bundle(
     *,
     parallel_jobs: int = 8,
 ) -> DataFrame:
-    """Parse once into ``output/clean``, then write every report under ``output/reports``."""
+    """Parse once into ``output/ingest``, keep the 404s in ``output/not_found``, write every report under ``output/reports``."""
     spark: SparkSession = lines.sparkSession
-    ingest_dir = f"{output.rstrip('/')}/ingest"
-    write_ingest(lines, months, ingest_dir)
-    clean = read_clean(spark, ingest_dir)
-    return write_reports(clean, f"{output.rstrip('/')}/reports", parallel_jobs=parallel_jobs)
+    base = output.rstrip("/")
+    write_ingest(lines, months, f"{base}/ingest")
+    clean = read_clean(spark, f"{base}/ingest")
+    R.not_found_requests(clean).write.mode("overwrite").parquet(f"{base}/not_found")
+    not_found = spark.read.schema(clean.schema).parquet(f"{base}/not_found")
+    return write_reports(clean, f"{base}/reports", not_found=not_found, parallel_jobs=parallel_jobs)
 
 
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
