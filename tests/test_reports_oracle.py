@@ -69,6 +69,7 @@ PAIRS = [
     ("top_referrers", S.TOP_REFERRERS_SQL, True),
     ("not_found_storms", S.NOT_FOUND_STORMS_SQL, True),
     ("endpoint_normalised_counts", S.ENDPOINT_NORMALISED_COUNTS_SQL, False),
+    ("bot_traffic_by_date", S.BOT_TRAFFIC_BY_DATE_SQL, False),
 ]
 
 

@@ -63,3 +63,7 @@ FIRST_TOKEN = r"^(\S+)"
 
 # The characters \s stands for.
 WHITESPACE = " \t\n\x0b\x0c\r"
+
+# A user agent that declares itself a robot: "bot", "crawl", "spider" or
+# "slurp" in any ASCII letter case.
+BOT_AGENT = r"[Bb][Oo][Tt]|[Cc][Rr][Aa][Ww][Ll]|[Ss][Pp][Ii][Dd][Ee][Rr]|[Ss][Ll][Uu][Rr][Pp]"

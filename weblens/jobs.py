@@ -272,6 +272,10 @@ def top_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_user_agents(clean(spark, tables_dir, keep=["value"]))
 
 
+def bot_traffic_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.bot_traffic_by_date(clean(spark, tables_dir, keep=["value"]))
+
+
 def top_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_referrers(clean(spark, tables_dir, keep=["value"]))
 

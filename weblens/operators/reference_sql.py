@@ -419,6 +419,16 @@ SELECT CASE WHEN folded = '' AND path <> '' THEN '/' ELSE folded END AS path,
        count(*) FILTER (WHERE status = 404) AS n_not_found
 FROM n GROUP BY 1"""
 
+_BOT = "'[Bb][Oo][Tt]|[Cc][Rr][Aa][Ww][Ll]|[Ss][Pp][Ii][Dd][Ee][Rr]|[Ss][Ll][Uu][Rr][Pp]'"
+
+BOT_TRAFFIC_BY_DATE_SQL = "WITH " + CLEAN_CTE + f"""
+SELECT CAST(time AS DATE) AS date,
+  CASE WHEN NOT regexp_matches(value, {_COMBINED}) THEN 'no_agent'
+       WHEN regexp_matches(regexp_extract(value, {_COMBINED}, 2), {_BOT}) THEN 'bot'
+       ELSE 'other' END AS client_class,
+  count(*) AS n_requests, CAST(sum(content_size) AS BIGINT) AS n_bytes
+FROM clean GROUP BY 1, 2"""
+
 # The reports written by the report bundle, each with its row count.
 _BUNDLED = {
     "content_size_stats": CONTENT_SIZE_STATS_SQL,

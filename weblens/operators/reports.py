@@ -352,6 +352,27 @@ def top_user_agents(clean_with_line: DataFrame, k: int = 20, column: str = "valu
     return top_k(count_by(rows, "agent"), ["agent"], k)
 
 
+def client_class(column: str = "value") -> Column:
+    """``bot`` for a Combined Log Format line whose agent declares a robot, ``other`` for
+    other agents, ``no_agent`` for lines without the Combined fields."""
+    from weblens.functions import patterns
+
+    agent = P.extract_agent(column)
+    return (
+        F.when(~P.has_referrer_agent(column), F.lit("no_agent"))
+        .when(agent.rlike(patterns.BOT_AGENT), F.lit("bot"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def bot_traffic_by_date(clean_with_line: DataFrame, column: str = "value") -> DataFrame:
+    """Requests and bytes per calendar date and client class (bot, other, no agent)."""
+    return (
+        clean_with_line.groupBy(P.calendar_date().alias("date"), client_class(column).alias("client_class"))
+        .agg(F.count(F.lit(1)).alias("n_requests"), F.sum("content_size").alias("n_bytes"))
+    )
+
+
 def top_referrers(clean_with_line: DataFrame, k: int = 20, column: str = "value") -> DataFrame:
     """The ``k`` referring pages with the most requests; an empty or ``-`` referrer is not a page."""
     rows = clean_with_line.filter(P.has_referrer_agent(column)).select(P.extract_referrer(column).alias("referrer"))
