@@ -70,6 +70,7 @@ PAIRS = [
     ("not_found_storms", S.NOT_FOUND_STORMS_SQL, True),
     ("endpoint_normalised_counts", S.ENDPOINT_NORMALISED_COUNTS_SQL, False),
     ("bot_traffic_by_date", S.BOT_TRAFFIC_BY_DATE_SQL, False),
+    ("server_clock_skew", S.SERVER_CLOCK_SKEW_SQL, False),
 ]
 
 

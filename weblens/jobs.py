@@ -290,6 +290,13 @@ def traffic_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FI.traffic_by_server(clean(spark, tables_dir, keep=["log_file"]), T.log_files(spark, tables_dir))
 
 
+def server_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FI.server_clock_skew(
+        clean(spark, tables_dir, keep=["log_file", "received_at"], keep_timestamp=True),
+        T.log_files(spark, tables_dir),
+    )
+
+
 def late_arrival_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FI.late_arrival_by_date(clean(spark, tables_dir, keep=["received_at"], keep_timestamp=True))
 

@@ -84,8 +84,11 @@ def with_lateness(clean_with_arrival: DataFrame) -> DataFrame:
     The instant is the wall clock read as UTC minus the offset.  Rows without
     a time or an offset get NULL.
     """
-    event = P.event_epoch_seconds("time", "timestamp")
-    return clean_with_arrival.withColumn("lateness", P.instant_epoch_seconds("received_at") - event)
+    # Whole microseconds first, one division last, so no precision is lost
+    # subtracting two instants near 1.8e9 seconds.
+    event_micros = P.event_epoch_seconds("time", "timestamp").cast("long") * 1_000_000
+    lateness = (F.unix_micros(F.col("received_at")) - event_micros) / F.lit(1_000_000.0)
+    return clean_with_arrival.withColumn("lateness", lateness)
 
 
 def late_arrival_by_date(clean_with_arrival: DataFrame, *, late_after_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -102,6 +105,39 @@ def late_arrival_by_date(clean_with_arrival: DataFrame, *, late_after_seconds: i
     )
 
 
+def server_clock_skew(clean_with_arrival_and_file: DataFrame, files: DataFrame) -> DataFrame:
+    """Per web server and log date: how its request instants compare with arrival times.
+
+    ``n_clock_ahead`` counts lines that reached the collector before the
+    instant they claim (the server's clock runs ahead, or its offset is
+    wrong); ``n_late_day`` those more than a day late.  Lateness is in
+    seconds.  Lines are first summed per (file, date), and only those rows
+    are joined to the listing to name the server; unlisted files give NULL.
+    """
+    timed = with_lateness(clean_with_arrival_and_file).filter(F.col("lateness").isNotNull())
+    per_file = timed.groupBy("log_file", P.calendar_date().alias("date")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("lateness") < 0).alias("n_clock_ahead"),
+        F.count_if(F.col("lateness") > DAY_SECONDS).alias("n_late_day"),
+        F.min("lateness").alias("min_lateness"),
+        F.max("lateness").alias("max_lateness"),
+        F.sum("lateness").alias("sum_lateness"),
+    )
+    servers = files.select(F.col("file_name").alias("log_file"), "server").dropDuplicates(["log_file"])
+    return (
+        per_file.join(servers, "log_file", "left")
+        .groupBy("server", "date")
+        .agg(
+            F.sum("n_requests").alias("n_requests"),
+            F.sum("n_clock_ahead").alias("n_clock_ahead"),
+            F.sum("n_late_day").alias("n_late_day"),
+            F.min("min_lateness").alias("min_lateness_seconds"),
+            F.max("max_lateness").alias("max_lateness_seconds"),
+            (F.sum("sum_lateness") / F.sum("n_requests")).alias("mean_lateness_seconds"),
+        )
+    )
+
+
 def late_lines(lines: DataFrame, months, *, allowed_seconds: int = DAY_SECONDS) -> DataFrame:
     """Lines that reached the collector more than ``allowed_seconds`` after their request.
 

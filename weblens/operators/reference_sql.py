@@ -342,7 +342,7 @@ FROM clean c LEFT JOIN log_files f ON f.file_name = c.log_file
 GROUP BY 1, 2"""
 
 LATE_ARRIVAL_BY_DATE_SQL = "WITH " + CLEAN_CTE + """,
-l AS (SELECT time, epoch(received_at) - (epoch(time) - offset_seconds) AS lateness
+l AS (SELECT time, (epoch_us(received_at) - (epoch_us(time) - CAST(offset_seconds AS BIGINT) * 1000000)) / 1000000.0 AS lateness
       FROM clean WHERE time IS NOT NULL AND offset_seconds IS NOT NULL)
 SELECT CAST(time AS DATE) AS date, count(*) AS n_requests,
   count(*) FILTER (WHERE lateness > 86400) AS n_late, max(lateness) / 3600.0 AS max_lateness_hours
@@ -429,6 +429,18 @@ SELECT CAST(time AS DATE) AS date,
   count(*) AS n_requests, CAST(sum(content_size) AS BIGINT) AS n_bytes
 FROM clean GROUP BY 1, 2"""
 
+SERVER_CLOCK_SKEW_SQL = "WITH " + CLEAN_CTE + """,
+l AS (SELECT log_file, time,
+             (epoch_us(received_at) - (epoch_us(time) - CAST(offset_seconds AS BIGINT) * 1000000)) / 1000000.0 AS lateness
+      FROM clean WHERE time IS NOT NULL AND offset_seconds IS NOT NULL)
+SELECT f.server, CAST(l.time AS DATE) AS date, count(*) AS n_requests,
+  count(*) FILTER (WHERE lateness < 0) AS n_clock_ahead,
+  count(*) FILTER (WHERE lateness > 86400) AS n_late_day,
+  min(lateness) AS min_lateness_seconds, max(lateness) AS max_lateness_seconds,
+  avg(lateness) AS mean_lateness_seconds
+FROM l LEFT JOIN log_files f ON f.file_name = l.log_file
+GROUP BY 1, 2"""
+
 # The reports written by the report bundle, each with its row count.
 _BUNDLED = {
     "content_size_stats": CONTENT_SIZE_STATS_SQL,
