@@ -254,3 +254,26 @@ def test_scale_settings_size_partitions_from_input():
     large = scale_settings(100 * 1024 ** 4, 8000)
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 * 1024)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_time_derived_reports_do_not_depend_on_session_zone(spark, small_dir):
+    """Wall-clock times inside a zone's daylight-saving gap keep their epoch seconds and hours."""
+    from weblens import jobs
+
+    names = ["host_sessions", "late_arrival_by_date", "server_clock_skew", "not_found_storms",
+             "not_found_by_date_hour", "hourly_request_forecast"]
+
+    def snapshot():
+        return {n: sorted(map(tuple, getattr(jobs, n)(spark, small_dir).collect()), key=str) for n in names}
+
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = snapshot()
+        for zone in ("America/New_York", "Europe/Berlin", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = snapshot()
+            for n in names:
+                assert got[n] == base[n], (zone, n)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_zone)

@@ -77,15 +77,15 @@ def test_late_lines_stream(spark, odd):
 
 def test_watermarked_hourly_counts_never_exceed_the_exact_counts(spark, odd):
     out = _run_in_two_parts(spark, odd, SJ.start_hourly_requests_watermarked_stream)
-    got = {r["window_start"]: r["n_requests"] for r in spark.read.parquet(out).collect()}
+    # Instants are compared as epoch seconds, so no time zone is involved.
+    got = {r[0]: r[1] for r in spark.read.parquet(out).select(F.unix_seconds("window_start"), "n_requests").collect()}
     exact = dict(duck(odd).execute(
         "WITH " + S.CLEAN_CTE + """
-        SELECT date_trunc('hour', time - to_seconds(offset_seconds)) AS h, count(*) FROM clean
+        SELECT CAST(epoch(date_trunc('hour', time - to_seconds(offset_seconds))) AS BIGINT) AS h, count(*) FROM clean
         WHERE time IS NOT NULL AND offset_seconds IS NOT NULL GROUP BY 1""").fetchall())
     assert got
     for window_start, n in got.items():
-        key = window_start.replace(tzinfo=None) if window_start.tzinfo else window_start
-        assert key in exact and n <= exact[key]
+        assert window_start in exact and n <= exact[window_start]
     # Most lines arrive within the allowed lateness, so most of the traffic is counted.
     assert sum(got.values()) >= 0.5 * sum(exact.values())
 

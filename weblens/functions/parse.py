@@ -20,8 +20,6 @@ CLEAN_COLUMNS = ("host", "method", "endpoint", "protocol", "status", "content_si
 # A month lookup larger than this is not a month lookup; it is joined instead of inlined.
 MAX_INLINE_LOOKUP_ROWS = 1000
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -201,8 +199,21 @@ def offset_seconds(timestamp: Column | str) -> Column:
 
 
 def wall_clock_epoch_seconds(time: Column | str) -> Column:
-    """Seconds from 1970-01-01 00:00:00 to a wall-clock time, read as a UTC clock."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(time))
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock time, read as a UTC clock.
+
+    Plain arithmetic on the calendar fields: Spark's timestamp difference
+    converts through the session time zone and moves wall-clock times that
+    fall in that zone's daylight-saving gap by an hour.
+    """
+    t = _col(time)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def hour_start(time: Column | str = "time") -> Column:
+    """The wall-clock hour a time falls in, as TIMESTAMP_NTZ (built from its fields, in no time zone)."""
+    t = _col(time)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def event_epoch_seconds(time: Column | str, timestamp: Column | str) -> Column:

@@ -18,6 +18,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblens.functions import parse as P
+
 from weblens.session import shared_dir
 
 # A day carries regular traffic when it has at least this share of the median daily count.
@@ -28,7 +30,7 @@ def hourly_counts(clean: DataFrame) -> DataFrame:
     """``hour_start, n``: requests per wall-clock hour with at least one request."""
     return (
         clean.filter(F.col("time").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("hour_start"))
+        .groupBy(P.hour_start("time").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -48,6 +50,11 @@ def data_end(hourly: DataFrame) -> datetime | None:
     return in_regular.agg(F.max("hour_start").alias("end")).first()["end"]
 
 
+def _ntz(value: datetime):
+    """A TIMESTAMP_NTZ literal (a plain Python datetime would become a zoned TIMESTAMP)."""
+    return F.expr(f"TIMESTAMP_NTZ'{value:%Y-%m-%d %H:%M:%S}'")
+
+
 def _hour_grid(spark, start: datetime, end: datetime) -> DataFrame:
     """One row per hour from ``start`` to ``end`` inclusive."""
     bounds = spark.createDataFrame([(start, end)], "lo TIMESTAMP_NTZ, hi TIMESTAMP_NTZ")
@@ -81,7 +88,7 @@ def hourly_request_forecast(
     start = end - timedelta(days=history_days) + timedelta(hours=1)
     history = (
         _hour_grid(spark, start, end)
-        .join(hourly.filter(F.col("hour_start").between(F.lit(start), F.lit(end))), "hour_start", "left")
+        .join(hourly.filter(F.col("hour_start").between(_ntz(start), _ntz(end))), "hour_start", "left")
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("double"))
     )
     # At most 24 rows: one per hour of day.

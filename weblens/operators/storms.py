@@ -27,7 +27,7 @@ def not_found_storms(clean: DataFrame, *, threshold: float = 3.0) -> DataFrame:
     per_endpoint_hour = (
         not_found_requests(clean)
         .filter(F.col("time").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("hour_start"), "endpoint")
+        .groupBy(P.hour_start("time").alias("hour_start"), "endpoint")
         .agg(F.count(F.lit(1)).alias("n"))
         .checkpoint()
     )
