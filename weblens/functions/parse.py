@@ -201,13 +201,11 @@ def offset_seconds(timestamp: Column | str) -> Column:
 def wall_clock_epoch_seconds(time: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a wall-clock time, read as a UTC clock.
 
-    Plain arithmetic on the calendar fields: Spark's timestamp difference
-    converts through the session time zone and moves wall-clock times that
-    fall in that zone's daylight-saving gap by an hour.
+    ``unix_timestamp`` reads a TIMESTAMP_NTZ as a UTC clock; a timestamp
+    difference would go through the session time zone and move wall-clock
+    times that fall in that zone's daylight-saving gap by an hour.
     """
-    t = _col(time)
-    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.unix_timestamp(_col(time))
 
 
 def hour_start(time: Column | str = "time") -> Column:
