@@ -13,7 +13,9 @@ as a text without words, which is rejected as too short.  Texts are read whole.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,71 +54,78 @@ def ranked_places(hashes: Column) -> Column:
     return F.sort_array(F.transform(hashes, lambda h, i: F.shiftleft(F.shiftright(h, _PLACE_BITS), _PLACE_BITS) + i))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with the figures that rules use; input columns of the same names are replaced."""
+def measured(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with figures of ``text`` (all, or those named); input columns of the same names are replaced.
+
+    The figures leave through ``explode``, which no filter passes: Spark would
+    otherwise compute them within the filter, again for every word.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     steps = docs.withColumns({"_words": words_of(F.col("text")), "_lines": lines})
     steps = steps.withColumn("_hashes", window_hashes(F.col("_words")))
     steps = steps.withColumn("_ranked", ranked_places(F.col("_hashes")))
     steps = steps.withColumn("_repeated", repeated_places(F.col("_hashes"), F.col("_ranked")))
-    places, long = F.col("_repeated"), lambda c: c.cast("long")
+    places = F.col("_repeated")
     covered = F.array_union(F.array_union(places, F.transform(places, lambda p: p + 1)), F.transform(places, lambda p: p + 2))
-    return steps.withColumns({
-        "n_words": long(F.size("_words")),
-        "word_chars": long(F.length(F.array_join("_words", ""))),
-        "n_symbols": long(F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))),
-        "n_dup_lines": long(F.size("_lines") - F.size(F.array_distinct("_lines"))),
-        "n_repeat_words": long(F.size(covered)),
-        "n_lines": long(F.size("_lines")),
-        "n_shouts": long(F.length(F.regexp_replace(text, "[^!]+", ""))),
-    }).drop("_words", "_lines", "_hashes", "_ranked", "_repeated")
-
-
-#: What rejects a document, by name; each rule reads the columns of ``measured``.
-RULES: Mapping[str, Column | str] = {
-    "too_short": "n_words < 50",
-    "repetitive": "100 * n_repeat_words > 50 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "shouting": "10 * n_shouts > 3 * n_words",
-    "repeated_lines": "n_lines >= 5 and 10 * n_dup_lines > 3 * n_lines",
-    "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
+    figures = {
+        "n_words": F.size("_words"),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": F.size(covered),
+        "n_lines": F.size("_lines"),
+        "n_shouts": F.length(F.regexp_replace(text, "[^!]+", "")),
+    }
+    wanted = [figures[name].cast("long").alias(name) for name in names or figures]
+    others = [c for c in docs.columns if c not in (names or figures)]
+    return steps.select(*others, F.explode(F.array(F.struct(*wanted))).alias("_figures")).select(*others, "_figures.*")
+
+
+#: What rejects a document: the figures that a rule reads, and its condition.
+RULES: Mapping[str, tuple[tuple[str, ...], str]] = {
+    "too_short": (("n_words",), "n_words < 50"),
+    "repetitive": (("n_words", "n_repeat_words"), "100 * n_repeat_words > 50 * n_words"),
+    "symbols": (("n_words", "n_symbols"), "10 * n_symbols > n_words"),
+    "shouting": (("n_words", "n_shouts"), "10 * n_shouts > 3 * n_words"),
+    "repeated_lines": (("n_lines", "n_dup_lines"), "n_lines >= 5 and 10 * n_dup_lines > 3 * n_lines"),
+    "word_length": (("n_words", "word_chars"), "word_chars < 2 * n_words or word_chars > 20 * n_words"),
 }
 
 
-def rule_order(docs: DataFrame, rules: Mapping[str, str] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_order(docs: DataFrame, rules: Mapping[str, tuple[tuple[str, ...], str]] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules by rejections per second, measured on at most ``rows`` documents."""
     sample = written(docs.select("text").limit(rows), "rule-sample")
     worth = {}
-    for name, rule in rules.items():
-        rejected = measured(sample).agg(F.count_if(F.expr(rule)).alias("n"), F.count("*").alias("all"))
+    for name, (figures, condition) in rules.items():
+        rejected = measured(sample, *figures).agg(F.count_if(F.expr(condition)).alias("n"))
         rejected.first()  # compiles the plan, which isn't part of the cost
         began = time.perf_counter()
-        row = rejected.first()
-        worth[name] = (row["n"] + 1) / (row["all"] + 1) / max(time.perf_counter() - began, 1e-6)
+        worth[name] = (rejected.first()["n"] + 1) / max(time.perf_counter() - began, 1e-6)
     return sorted(rules, key=lambda name: -worth[name])
 
 
-def passes(order: Sequence[str], rules: Mapping[str, str] = RULES) -> Column:
-    """True if no rule rejects; later rules are evaluated only where the earlier ones didn't reject."""
-    verdict = F.when(F.expr(rules[order[0]]), False)
-    for name in order[1:]:
-        verdict = verdict.when(F.expr(rules[name]), False)
-    return verdict.otherwise(True)
-
+def keep_good(docs: DataFrame, rules: Mapping[str, tuple[tuple[str, ...], str]] = RULES) -> DataFrame:
+    """The documents that pass all rules, with their own columns.
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with their own columns."""
-    kept = measured(docs.select(F.struct(*docs.columns).alias("_row"), "text")).where(passes(rule_order(docs)))
-    return kept.select("_row.*")
+    Each rule's figures are computed only for the documents that all earlier
+    rules let pass.
+    """
+    left, known = docs.select(F.struct(*docs.columns).alias("_row"), "text"), set()
+    for name in rule_order(docs, rules):
+        figures, condition = rules[name]
+        if new := [f for f in figures if f not in known]:
+            left, known = measured(left, *new), known | set(new)
+        left = left.where(f"not ({condition})")
+    return left.select("_row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The figures of every document and whether the rules keep it."""
+    """The figures of every document and whether the cascade keeps it."""
     docs = documents(spark, tables_dir)
-    figures = measured(docs.select("doc_id", "text")).drop("text")
-    failed = F.expr(RULES["too_short"]) | F.expr(RULES["repetitive"])
-    return figures.select(
+    rejected = {name: F.expr(condition) for name, (_, condition) in RULES.items()}
+    any_rule = reduce(or_, (rejected[name] for name in rule_order(docs)))
+    return measured(docs.select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), passes(rule_order(docs)).alias("kept"),
+        (rejected["too_short"] | rejected["repetitive"]).alias("base_failed"), (~any_rule).alias("kept"),
     )
