@@ -24,6 +24,7 @@ without words, has none and is linked with nothing.  Texts are read whole.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -129,11 +130,38 @@ class _Groups:
         tops = np.unique(np.append(self.tops()[others], self.top(a)))
         self.above[tops] = tops[0]
 
-    def links(self, names: np.ndarray) -> pd.DataFrame:
+    def links(self, names: np.ndarray) -> list[tuple[int, int]]:
         """A star of links per group, from its least name."""
-        frame = pd.DataFrame({"a": names, "top": self.tops()})
-        frame["b"] = frame.groupby("top")["a"].transform("min")
-        return frame.loc[frame["a"] != frame["b"], ["a", "b"]]
+        tops, least = self.tops().tolist(), {}
+        for name, top in zip(names.tolist(), tops, strict=True):
+            least[top] = min(name, least.get(top, name))
+        return [(name, least[top]) for name, top in zip(names.tolist(), tops, strict=True) if name != least[top]]
+
+
+def links_by_group(rows: DataFrame, keys: list[str], compare: Callable[[pd.DataFrame], list[tuple[int, int]]]) -> DataFrame:
+    """``a, b``: the links that ``compare`` finds in each group of ``rows``.
+
+    Most groups are tiny, so each task walks through its sorted groups batch by
+    batch, instead of one call per group.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: pd.DataFrame | None = None
+        for batch in batches:
+            frame = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            changes = np.zeros(len(frame), bool)
+            for key in keys:
+                values = frame[key].to_numpy()
+                changes[1:] |= values[1:] != values[:-1]
+            edges = [0, *np.flatnonzero(changes).tolist()]
+            found = [link for start, end in pairwise(edges) for link in compare(frame.iloc[start:end])]
+            held = frame.iloc[edges[-1] :]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        if held is not None and len(held):
+            yield pd.DataFrame(compare(held), columns=["a", "b"], dtype="int64")
+
+    return rows.repartition(parts, *keys).sortWithinPartitions(*keys).mapInPandas(walk, "a long, b long").distinct()
 
 
 def in_blocks(members: DataFrame, group: str, block: int) -> DataFrame:
@@ -157,7 +185,7 @@ def family_links(classes: DataFrame, limit: float) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = buckets.join(shared, "bucket").join(classes.select("class", "signature"), "class")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame) -> list[tuple[int, int]]:
         names = rows["class"].to_numpy()
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
         groups = _Groups(len(rows))
@@ -169,13 +197,13 @@ def family_links(classes: DataFrame, limit: float) -> DataFrame:
         return groups.links(names)
 
     blocks = in_blocks(members, "bucket", BLOCK_SIGNATURES)
-    return blocks.groupBy("bucket", "left", "right").applyInPandas(compare, "a long, b long").distinct()
+    return links_by_group(blocks, ["bucket", "left", "right"], compare)
 
 
 def exact_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``a, b``: links that hold together the classes of each family that truly share ``percent`` of their shingles."""
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame) -> list[tuple[int, int]]:
         names, sets = rows["class"].to_numpy(), [shingle_set(t, size) for t in rows["text"]]
         sizes = np.array([len(s) for s in sets])
         values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -194,7 +222,7 @@ def exact_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
         return groups.links(names)
 
     blocks = in_blocks(texts, "family", BLOCK_TEXTS)
-    return blocks.groupBy("family", "left", "right").applyInPandas(compare, "a long, b long").distinct()
+    return links_by_group(blocks, ["family", "left", "right"], compare)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
