@@ -27,7 +27,7 @@ def empty_dir(spark, tmp_path_factory):
 NAMES = sorted(
     name for name in dir(jobs)
     if not name.startswith("_") and callable(getattr(jobs, name))
-    and name not in {"lines", "clean", "parsed", "DataFrame", "SparkSession", "host_behaviour_clusters"}
+    and name not in {"lines", "clean", "parsed", "DataFrame", "SparkSession"}
     and getattr(getattr(jobs, name), "__module__", "") == "weblens.jobs"
 )
 

@@ -85,21 +85,15 @@ def test_time_text_rules(spark):
     assert got == [want for _, want in TIMES]
 
 
-def test_time_uses_month_table_and_join_fallback(spark):
-    """The same times come out whether the month lookup is inlined or joined."""
+def test_time_is_the_same_from_a_month_table_and_a_mapping(spark):
+    """A month table of any size gives one row per line, even with repeated names."""
     from weblens.plans.clean import add_time
 
-    months = spark.createDataFrame(list(MONTHS.items()), "abbr STRING, month INT")
+    many = [(f"x{k}", k % 12 + 1) for k in range(5000)]
+    months = spark.createDataFrame([*MONTHS.items(), *MONTHS.items(), *many], "abbr STRING, month INT")
     parsed = spark.createDataFrame([(t,) for t, _ in TIMES], "timestamp STRING")
-    inline = add_time(parsed, months, keep_timestamp=True)
-    import weblens.functions.parse as parse_module
-
-    limit = parse_module.MAX_INLINE_LOOKUP_ROWS
-    parse_module.MAX_INLINE_LOOKUP_ROWS = 3
-    try:
-        joined = add_time(parsed, months, keep_timestamp=True)
-    finally:
-        parse_module.MAX_INLINE_LOOKUP_ROWS = limit
+    inline = add_time(parsed, MONTHS, keep_timestamp=True)
+    joined = add_time(parsed, months, keep_timestamp=True)
     assert sorted(map(tuple, inline.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
 
 

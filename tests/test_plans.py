@@ -151,18 +151,18 @@ def test_heavy_hitters_error_bound_on_skewed_input(spark):
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string")).alias("k")
     )
     exact = {r[0]: r[1] for r in df.groupBy("k").count().collect()}
-    got = {r[0]: r[1] for r in heavy_hitters(df, "k", epsilon=0.01).collect()}
+    got = {r[0]: r[1] for r in heavy_hitters(df, "k", k=10).collect()}
     assert abs(got["hot"] - exact["hot"]) <= 0.01 * 60000
     for key, estimate in got.items():
-        assert 0 <= exact[key] - estimate <= 0.01 * 60000
+        assert abs(exact[key] - estimate) <= 0.01 * 60000
 
 
 def test_forecast_beats_a_flat_forecast_on_held_out_week(spark, small_dir):
-    from weblens.operators.forecast import data_end, hourly_counts, hourly_request_forecast
+    from weblens.operators.forecast import data_span, hourly_counts, hourly_request_forecast
 
     clean = jobs.clean(spark, small_dir)
     hourly = hourly_counts(clean)
-    end = data_end(hourly)
+    end = data_span(hourly)[1]
     cut = end - timedelta(days=14)
     forecast = {r["hour_start"]: r["forecast"] for r in hourly_request_forecast(clean, train_until=cut).collect()}
     actual = {r["hour_start"]: r["n"] for r in hourly.collect()}
@@ -175,6 +175,18 @@ def test_forecast_beats_a_flat_forecast_on_held_out_week(spark, small_dir):
     assert mae_model < mae_flat
 
 
+def test_steady_traffic_is_forecast_as_it_is(spark):
+    """Made-up requests: seven days at ten an hour, the last day cut short."""
+    from weblens.operators.forecast import hourly_request_forecast
+
+    clean = spark.range(10 * (7 * 24 - 15)).select(
+        F.expr("timestampadd(MINUTE, cast(id * 6 as int), TIMESTAMP_NTZ'2026-03-01 00:00:00')").alias("time")
+    )
+    rows = hourly_request_forecast(clean, horizon_hours=24).collect()
+    assert {r["forecast"] for r in rows} == {10.0}
+    assert str(rows[0]["hour_start"]) == "2026-03-07 09:00:00"
+
+
 def test_clusters_assign_every_host_once_with_exact_profiles(spark, small_dir, con):
     clusters = jobs.host_behaviour_clusters(spark, small_dir)
     rows = clusters.collect()

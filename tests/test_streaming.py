@@ -86,8 +86,27 @@ def test_watermarked_hourly_counts_never_exceed_the_exact_counts(spark, odd):
     assert got
     for window_start, n in got.items():
         assert window_start in exact and n <= exact[window_start]
-    # Most lines arrive within the allowed lateness, so most of the traffic is counted.
-    assert sum(got.values()) >= 0.5 * sum(exact.values())
+    # The last hours stay open until later lines close them.
+    closed = {h: n for h, n in exact.items() if h <= max(got)}
+    assert sum(got.values()) >= 0.95 * sum(closed.values())
+
+
+def test_stopped_first_writes_are_passed_over(spark, tmp_path):
+    """Folders as a stopped write leaves them: without a finished file."""
+    from weblens.plans.incremental import IncrementalIngest
+    from weblens.plans.upsert import DailyHostTraffic
+
+    for part in ("top/version=0", "log/_snapshots/through=0", "ingest/_ledger/run=1", "daily"):
+        (tmp_path / part / "_temporary" / "0").mkdir(parents=True)
+    counts = spark.createDataFrame([("/a", 3)], "endpoint STRING, n_requests BIGINT")
+    top = SJ.TopKMerge(str(tmp_path / "top"), "endpoint")
+    top.write(counts, 1)
+    assert [tuple(r) for r in top.current(spark).collect()] == [("/a", 3)]
+    log = SJ.UpdateLog(str(tmp_path / "log"), ["endpoint"], snapshot_every=1)
+    log.write(counts, 1)
+    assert [tuple(r) for r in log.current(spark).collect()] == [("/a", 3)]
+    assert IncrementalIngest(spark, str(tmp_path / "ingest")).runs() == []
+    assert DailyHostTraffic(spark, str(tmp_path / "daily")).table().collect() == []
 
 
 def test_update_log_snapshots_give_the_same_table(spark, odd):
@@ -98,7 +117,7 @@ def test_update_log_snapshots_give_the_same_table(spark, odd):
     first.coalesce(2).write.mode("append").parquet(landing)
     second.coalesce(2).write.mode("append").parquet(landing)
     log = SJ.UpdateLog(out, ["status"], snapshot_every=1)
-    counts = SJ.R.count_by(SJ.clean_logs(SJ.line_stream(spark, landing), T.month_names(spark, odd)), "status")
+    counts = SJ.R.count_by(SJ.clean_logs(SJ.line_stream(spark, landing, files_per_batch=1), T.month_names(spark, odd)), "status")
     SJ._start_update_log(counts, log, ckpt, None).awaitTermination()
     assert spark.read.parquet(log.snapshots).select("through").distinct().count() >= 2
     assert_same_rows(log.current(spark), duck(odd), S.STATUS_FREQUENCY_SQL)

@@ -5,18 +5,12 @@
   sparse while a group is small, merged after the shuffle.  With the default
   lg_config_k of 14 the relative standard error is about 0.8%.
 * Size quantiles use Spark's ``percentile_approx`` sketch.
-* Heavy endpoints use mergeable Misra-Gries summaries: every task reduces its
-  rows to at most ``m`` counters with vectorised pandas, Spark shuffles and
-  sums the summaries, and every count is an underestimate by at most
-  ``n / (m + 1)``.  Only ``m`` rows per task cross the network, however
-  many distinct endpoints there are.
+* Heavy endpoints use Spark's ``approx_top_k``, a frequent-items sketch of fixed
+  size per task.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,28 +50,13 @@ def approx_content_size_quantiles(
     ).select(F.col("z.q").alias("q"), F.col("z.content_size").cast("bigint").alias("content_size"))
 
 
-def _misra_gries(column: str, counters: int):
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = summary.add(pdf[column].value_counts(dropna=False), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({column: summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, *, epsilon: float = 0.001) -> DataFrame:
-    """``column, n``: counts of the frequent values, each low by at most ``epsilon`` times the rows."""
-    counters = int(math.ceil(2.0 / epsilon))
-    schema = f"{column} STRING, n BIGINT"
-    summaries = df.select(column).mapInPandas(_misra_gries(column, counters), schema)
-    return summaries.groupBy(column).agg(F.sum("n").alias("n"))
+def heavy_hitters(df: DataFrame, column: str, *, k: int = 1000, tracked: int = 100_000) -> DataFrame:
+    """``column, n``: about the ``k`` most frequent values, from a sketch that tracks at most ``tracked``."""
+    top = df.agg(F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(column), F.col("t.count").alias("n"))
 
 
-def approx_top_endpoints(clean: DataFrame, k: int = 20, *, epsilon: float = 0.001) -> DataFrame:
-    """The ``k`` most requested endpoints with counts within ``epsilon`` times the rows."""
-    estimates = heavy_hitters(clean, "endpoint", epsilon=epsilon).withColumnRenamed("n", "n_requests_estimate")
+def approx_top_endpoints(clean: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most requested endpoints with estimated counts."""
+    estimates = heavy_hitters(clean, "endpoint", k=10 * k).withColumnRenamed("n", "n_requests_estimate")
     return top_k(estimates, ["endpoint"], k, measure="n_requests_estimate")

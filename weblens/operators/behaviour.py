@@ -60,6 +60,12 @@ def host_profiles(clean: DataFrame) -> DataFrame:
     )
 
 
+PROFILE_COLUMNS = (
+    "n_requests", "night_share", "morning_share", "afternoon_share", "evening_share",
+    "non_ok_share", "not_found_share", "mean_bytes", "n_endpoints",
+)
+
+
 def host_behaviour_clusters(clean: DataFrame, *, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """``host, cluster`` plus the profile columns the clusters were built from.
 
@@ -69,6 +75,8 @@ def host_behaviour_clusters(clean: DataFrame, *, k: int = 4, seed: int = 7, max_
     """
     shared_dir(clean.sparkSession)
     profiles = host_profiles(clean).checkpoint()
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster", F.lit(0)).select("host", "cluster", *PROFILE_COLUMNS)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
@@ -79,13 +87,5 @@ def host_behaviour_clusters(clean: DataFrame, *, k: int = 4, seed: int = 7, max_
     return model.transform(profiles).select(
         "host",
         F.col("cluster").cast("int").alias("cluster"),
-        "n_requests",
-        "night_share",
-        "morning_share",
-        "afternoon_share",
-        "evening_share",
-        "non_ok_share",
-        "not_found_share",
-        "mean_bytes",
-        "n_endpoints",
+        *PROFILE_COLUMNS,
     )

@@ -1,11 +1,11 @@
 """Forecast hourly request counts from the weekly pattern.
 
-Requests are counted per wall-clock hour.  The data is taken to end at the
-last hour that still carries regular traffic, so a few lines with clocks
-days ahead do not move the end.  Hours without requests inside the history
-count as zero.  The model is seasonal: the forecast for an hour is the mean
-count of the same hour of day over the last ``history_days`` days, with a
-band of two standard deviations.  (A weekday-and-hour profile has only a
+Requests are counted per wall-clock hour.  The data is taken to
+begin and end with the first and last day of regular traffic, so a few lines
+with clocks days off do not move the ends.  Hours without requests inside the history
+count as zero.  The model is seasonal: the forecast for an hour is the median
+count of the same hour of day over all days of the data, which single storms
+don't move, with a band of two standard deviations.  (A weekday-and-hour profile has only a
 handful of samples per slot and scored worse on held-out weeks.)  Everything runs as DataFrame jobs; the
 hour grids come from Spark's ``sequence`` and have one row per hour of the
 history or the horizon.
@@ -35,19 +35,21 @@ def hourly_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def data_end(hourly: DataFrame) -> datetime | None:
-    """The last hour with requests on the last day of regular traffic.
+def data_span(hourly: DataFrame) -> tuple[datetime, datetime] | None:
+    """The first and the last hour of the days with regular traffic.
 
-    Days with only a few requests (clocks set days ahead) are ignored; two
-    small aggregate jobs, each reading back one number.
+    Days with only a few requests, as clocks set days off leave them, don't
+    move the ends.  A day cut short counts by the hours that it has.
     """
-    daily = hourly.groupBy(F.to_date("hour_start").alias("day")).agg(F.sum("n").alias("n"))
+    daily = hourly.groupBy(F.to_date("hour_start").alias("day")).agg(
+        F.sum("n").alias("n"), F.min("hour_start").alias("first"), F.max("hour_start").alias("last")
+    )
     median = daily.agg(F.percentile_approx("n", 0.5).alias("m")).first()["m"]
     if median is None:
         return None
-    regular = daily.filter(F.col("n") >= REGULAR_SHARE * float(median)).select("day")
-    in_regular = hourly.join(regular, F.to_date(hourly["hour_start"]) == regular["day"], "left_semi")
-    return in_regular.agg(F.max("hour_start").alias("end")).first()["end"]
+    share_of_day = (F.hour("last") - F.hour("first") + 1) / 24
+    regular = daily.filter(F.col("n") >= REGULAR_SHARE * float(median) * share_of_day)
+    return tuple(regular.agg(F.min("first"), F.max("last")).first())
 
 
 def _ntz(value: datetime):
@@ -69,7 +71,6 @@ def hourly_request_forecast(
     clean: DataFrame,
     *,
     horizon_hours: int = 168,
-    history_days: int = 28,
     train_until: datetime | None = None,
 ) -> DataFrame:
     """``hour_start, forecast, lower, upper, n_history`` for the hours after the data ends.
@@ -81,11 +82,11 @@ def hourly_request_forecast(
     # One row per hour of data: computed once, then read by every step below.
     shared_dir(spark)
     hourly = hourly_counts(clean).checkpoint()
-    end = train_until or data_end(hourly)
+    span = data_span(hourly)
     schema = "hour_start TIMESTAMP_NTZ, forecast DOUBLE, lower DOUBLE, upper DOUBLE, n_history BIGINT"
-    if end is None:
+    if span is None:
         return spark.createDataFrame([], schema)
-    start = end - timedelta(days=history_days) + timedelta(hours=1)
+    start, end = span[0], train_until or span[1]
     history = (
         _hour_grid(spark, start, end)
         .join(hourly.filter(F.col("hour_start").between(_ntz(start), _ntz(end))), "hour_start", "left")
@@ -93,7 +94,7 @@ def hourly_request_forecast(
     )
     # At most 24 rows: one per hour of day.
     profile = history.groupBy(*_slot()).agg(
-        F.avg("n").alias("mean"),
+        F.median("n").alias("typical"),
         F.coalesce(F.stddev_samp("n"), F.lit(0.0)).alias("sd"),
         F.count(F.lit(1)).alias("n_history"),
     )
@@ -103,9 +104,9 @@ def hourly_request_forecast(
         .join(F.broadcast(profile), ["hour"], "left")
         .select(
             "hour_start",
-            F.coalesce(F.col("mean"), F.lit(0.0)).alias("forecast"),
-            F.greatest(F.lit(0.0), F.coalesce(F.col("mean") - 2 * F.col("sd"), F.lit(0.0))).alias("lower"),
-            F.coalesce(F.col("mean") + 2 * F.col("sd"), F.lit(0.0)).alias("upper"),
+            F.coalesce(F.col("typical"), F.lit(0.0)).alias("forecast"),
+            F.greatest(F.lit(0.0), F.coalesce(F.col("typical") - 2 * F.col("sd"), F.lit(0.0))).alias("lower"),
+            F.coalesce(F.col("typical") + 2 * F.col("sd"), F.lit(0.0)).alias("upper"),
             F.coalesce(F.col("n_history"), F.lit(0)).cast("bigint").alias("n_history"),
         )
         .orderBy("hour_start")

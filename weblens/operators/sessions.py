@@ -2,7 +2,7 @@
 
 A window over all of one host's requests would put a busy host (a proxy can
 send a third of all lines) into a single task.  Instead the timeline is cut
-into fixed chunks, and requests are shuffled once, by (host, chunk), so a
+into fixed chunks, and requests are counted per second and then shuffled by (host, chunk), so a
 busy host is spread over as many tasks as it has chunks.  Inside each chunk
 the visits are found with a window and collapsed to one row each.  Those
 pieces are then stitched per host: a piece continues the previous one when
@@ -34,9 +34,8 @@ def host_sessions(clean: DataFrame, *, gap_minutes: int = 30, chunk_hours: int =
         .select("host", "time", P.wall_clock_epoch_seconds("time").alias("t"))
         .withColumn("chunk", F.floor(F.col("t") / chunk))
     )
-    # One shuffle by (host, chunk); the per-second count and the window below
-    # both reuse that partitioning.
-    per_second = timed.repartition("host", "chunk").groupBy("host", "chunk", "time", "t").agg(
+    # Counted per second before the shuffle, so a busy host sends one row per second and task.
+    per_second = timed.groupBy("host", "chunk", "time", "t").agg(
         F.count(F.lit(1)).alias("n")
     )
     in_chunk = Window.partitionBy("host", "chunk").orderBy("t")

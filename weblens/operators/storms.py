@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
 from weblens.operators.reports import not_found_requests, spike_rows
-from weblens.plans.lookup import join_bounded
 from weblens.session import shared_dir
 
 
@@ -44,7 +43,7 @@ def not_found_storms(clean: DataFrame, *, threshold: float = 3.0) -> DataFrame:
         F.sum("n_requests").cast("bigint").alias("n_requests"),
     )
     storm_hours = grouped.select("hour_start", "storm")
-    per_storm = join_bounded(per_endpoint_hour, storm_hours, "hour_start").groupBy("storm", "endpoint").agg(
+    per_storm = per_endpoint_hour.join(storm_hours, "hour_start").groupBy("storm", "endpoint").agg(
         F.sum("n").cast("bigint").alias("top_endpoint_requests")
     )
     best = Window.partitionBy("storm").orderBy(F.col("top_endpoint_requests").desc(), F.col("endpoint").asc())

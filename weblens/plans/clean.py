@@ -46,25 +46,17 @@ def fill_content_size(parsed: DataFrame, value: int = 0) -> DataFrame:
     return parsed.withColumn("content_size", F.coalesce(F.col("content_size"), F.lit(value).cast("bigint")))
 
 
-def month_lookup(months: DataFrame | Mapping[str, int]) -> Mapping[str, int] | None:
-    """The month lookup as a small mapping, or None when it must be joined."""
-    if isinstance(months, Mapping):
-        return months
-    return P.load_month_lookup(months)
-
-
 def add_time(parsed: DataFrame, months: DataFrame | Mapping[str, int], *, keep_timestamp: bool = False) -> DataFrame:
     """Append the wall-clock ``time`` read from ``timestamp`` and drop the text.
 
-    The month lookup is inlined into the expression when it is small (it is a
-    twelve-row dimension), so the parse stays one projection.  A lookup
-    larger than the inline bound is joined on the month text instead.
+    A month table is joined on the month text, one row per name (the least
+    number of a repeated one), so every line stays one row.  A plain mapping
+    becomes part of the expression.
     """
-    lookup = month_lookup(months)
-    if lookup is not None:
-        out = parsed.withColumn("time", P.parse_time("timestamp", lookup))
+    if isinstance(months, Mapping):
+        out = parsed.withColumn("time", P.parse_time("timestamp", months))
     else:
-        names = months.select(F.col("abbr").alias("_month_text"), F.col("month").alias("_month_no"))
+        names = months.groupBy(F.col("abbr").alias("_month_text")).agg(F.min("month").alias("_month_no"))
         out = (
             parsed.withColumn("_month_text", P.month_text(F.col("timestamp")))
             .join(names, "_month_text", "left")

@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
 from weblens.plans.clean import clean_logs
-from weblens.plans.lookup import semi_join_bounded
-from weblens.session import path_exists
+from weblens.session import finished_parts, path_exists
 
 
 @dataclass
@@ -60,15 +59,11 @@ class IncrementalIngest:
 
     # -------------------------------------------------------------- state
     def _ledger_df(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.ledger):
-            return None
-        return self.spark.read.parquet(self.ledger)
+        runs = finished_parts(self.spark, self.ledger, "run")
+        return self.spark.read.parquet(*runs.values()) if runs else None
 
     def runs(self) -> list[int]:
-        ledger = self._ledger_df()
-        if ledger is None:
-            return []
-        return sorted(r["run"] for r in ledger.select("run").distinct().collect())
+        return sorted(finished_parts(self.spark, self.ledger, "run"))
 
     def committed(self, run: int) -> bool:
         return path_exists(self.spark, f"{self.data}/run={run}/_SUCCESS")
@@ -90,7 +85,7 @@ class IncrementalIngest:
     def write_run(self, run: int, lines: DataFrame, months: DataFrame | Mapping[str, int]) -> None:
         """Clean the lines of the run's files and write them as the run's data (replacing any partial attempt)."""
         files = self.spark.read.parquet(f"{self.ledger}/run={run}").select("log_file")
-        taken = semi_join_bounded(lines, files, "log_file")
+        taken = lines.join(files.distinct(), "log_file", "left_semi")
         clean_logs(taken, months).write.mode("overwrite").parquet(f"{self.data}/run={run}")
 
     def run_once(

@@ -54,7 +54,9 @@ class DailyHostTraffic:
         return path_exists(self.spark, self.target)
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.target)
+        # With its schema, a folder left by a stopped first merge reads as empty.
+        schema = "host STRING, n_requests BIGINT, n_bytes BIGINT, n_not_found BIGINT, merged_through INT, date DATE"
+        return self.spark.read.schema(schema).parquet(self.target)
 
     def merge(self, batch_lines: DataFrame, months: DataFrame | Mapping[str, int], seq: int) -> bool:
         """Merge one batch of raw lines as batch number ``seq``; False when nothing was left to merge."""

@@ -5,8 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+# The driver tracks one block per map task and shuffle partition; beyond a few
+# thousand partitions that costs more than smaller partitions save.
+MAX_SHUFFLE_PARTITIONS = 4000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -59,6 +64,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_parts(spark: SparkSession, path: str, key: str) -> dict[int, str]:
+    """The folders ``<path>/<key>=N`` whose write has finished, by ``N``; those of a stopped write are left out."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/{key}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [status.getPath().getParent() for status in found or []]
+    return {int(folder.getName().split("=")[1]): folder.toString() for folder in folders}
+
+
 def input_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under ``path``, from the file system's listing."""
     jvm = spark.sparkContext._jvm
@@ -79,7 +93,7 @@ def scale_settings(total_input_bytes: int, total_cores: int) -> dict[str, str]:
       distinct counts keep one entry per (date, host).
     """
     split = 256 * 1024 * 1024
-    partitions = max(2 * total_cores, -(-total_input_bytes // split))
+    partitions = max(2 * total_cores, min(MAX_SHUFFLE_PARTITIONS, -(-total_input_bytes // split)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -105,6 +119,6 @@ def apply_scale_settings(spark: SparkSession, tables_dir: str) -> dict[str, str]
         try:
             spark.conf.set(key, value)
             applied[key] = value
-        except Exception:
+        except AnalysisException:  # a setting that can't change in a running session
             continue
     return applied

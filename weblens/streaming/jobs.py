@@ -28,14 +28,18 @@ from pyspark.sql.streaming import StreamingQuery
 from weblens.functions import parse as P
 from weblens.operators import files as FI
 from weblens.operators import reports as R
-from weblens.plans.clean import clean_logs, month_lookup
+from weblens.plans.clean import clean_logs
 from weblens.plans.ingest import classify_lines
-from weblens.session import path_exists
+from weblens.session import finished_parts
 
 LINE_SCHEMA = "line_id BIGINT, log_file STRING, line_no BIGINT, received_at TIMESTAMP, value STRING"
 
 
-def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1) -> DataFrame:
+# Enough files for a batch to keep a cluster busy, as one gzip file is one task.
+FILES_PER_BATCH = 1000
+
+
+def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Lines dropped into ``folder``, oldest files first, ``files_per_batch`` files per micro-batch."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
@@ -44,8 +48,8 @@ def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1) -
     )
 
 
-def text_line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1) -> DataFrame:
-    """Raw log files (gzip or plain) dropped into ``folder``, as lines in the same layout.
+def text_line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw log files (gzip or plain) dropped into ``folder`` or below it, as lines in the same layout.
 
     The file's path stands in for ``log_file`` and its modification time for
     ``received_at``; text files carry no line ids or numbers, so those are
@@ -54,6 +58,7 @@ def text_line_stream(spark: SparkSession, folder: str, *, files_per_batch: int =
     raw = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .load(folder)
     )
     return raw.select(
@@ -71,11 +76,6 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def _lookup(months: DataFrame | Mapping[str, int]) -> Mapping[str, int] | DataFrame:
-    found = month_lookup(months)
-    return found if found is not None else months
-
-
 class UpdateLog:
     """Changed rows of a running aggregate, one folder per micro-batch.
 
@@ -103,15 +103,9 @@ class UpdateLog:
         )
 
     def _latest_snapshot(self, spark: SparkSession, through: int | None) -> tuple[int, DataFrame] | None:
-        if not path_exists(spark, self.snapshots):
-            return None
-        snaps = spark.read.parquet(self.snapshots)
-        if through is not None:
-            snaps = snaps.filter(F.col("through") <= through)
-        last = snaps.agg(F.max("through")).first()[0]
-        if last is None:
-            return None
-        return last, snaps.filter(F.col("through") == last).drop("through")
+        parts = finished_parts(spark, self.snapshots, "through")
+        usable = [n for n in parts if through is None or n <= through]
+        return (max(usable), spark.read.parquet(parts[max(usable)])) if usable else None
 
     def current(self, spark: SparkSession, *, through: int | None = None) -> DataFrame:
         """The latest row of every key over all committed micro-batches (up to ``through``)."""
@@ -142,7 +136,7 @@ def start_clean_stream(
     Rows are partitioned by ``outcome`` as in the batch ingest, so
     ``weblens.plans.ingest.read_clean`` and ``read_quarantine`` read them.
     """
-    rows = classify_lines(lines, _lookup(months))
+    rows = classify_lines(lines, months)
     writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", output)
     return _start(writer, checkpoint, trigger)
 
@@ -157,7 +151,7 @@ def start_late_lines_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Write lines that reached the collector more than ``allowed_seconds`` late to ``output``."""
-    late = FI.late_lines(lines, _lookup(months), allowed_seconds=allowed_seconds)
+    late = FI.late_lines(lines, months, allowed_seconds=allowed_seconds)
     writer = late.writeStream.format("parquet").option("path", output)
     return _start(writer, checkpoint, trigger)
 
@@ -177,7 +171,7 @@ def start_status_frequency_stream(
     lines: DataFrame, months, output: str, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
     """Requests per status, updated as lines arrive."""
-    agg = R.count_by(clean_logs(lines, _lookup(months)), "status")
+    agg = R.count_by(clean_logs(lines, months), "status")
     return _start_update_log(agg, status_frequency_log(output), checkpoint, trigger)
 
 
@@ -194,7 +188,7 @@ def start_daily_unique_hosts_stream(
     distinct pairs, not of lines.  No line is dropped for lateness, so no
     watermark bounds it.
     """
-    pairs = clean_logs(lines, _lookup(months)).select(P.calendar_date().alias("date"), "host")
+    pairs = clean_logs(lines, months).select(P.calendar_date().alias("date"), "host")
     agg = pairs.dropDuplicates(["date", "host"]).groupBy("date").agg(F.count(F.lit(1)).alias("total_hosts"))
     return _start_update_log(agg, daily_unique_hosts_log(output), checkpoint, trigger)
 
@@ -207,7 +201,7 @@ def start_not_found_by_hour_window_stream(
     lines: DataFrame, months, output: str, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
     """404s per tumbling wall-clock hour; a late line still updates its window."""
-    rows = R.not_found_requests(clean_logs(lines, _lookup(months))).filter(F.col("time").isNotNull())
+    rows = R.not_found_requests(clean_logs(lines, months)).filter(F.col("time").isNotNull())
     agg = rows.groupBy(F.window("time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_requests"))
     agg = agg.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_requests"
@@ -229,13 +223,8 @@ class TopKMerge:
         self.key, self.measure, self.k = key, measure, k
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if not path_exists(spark, self.path):
-            return None
-        stored = spark.read.parquet(self.path).filter(F.col("version") < batch_id)
-        last = stored.agg(F.max("version")).first()[0]
-        if last is None:
-            return None
-        return stored.filter(F.col("version") == last).select(self.key, self.measure)
+        earlier = {n: folder for n, folder in finished_parts(spark, self.path, "version").items() if n < batch_id}
+        return spark.read.parquet(earlier[max(earlier)]).select(self.key, self.measure) if earlier else None
 
     def write(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
@@ -252,9 +241,8 @@ class TopKMerge:
             updated.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.parquet(self.path)
-        last = stored.agg(F.max("version")).first()[0]
-        return stored.filter(F.col("version") == last).select(self.key, self.measure)
+        versions = finished_parts(spark, self.path, "version")
+        return spark.read.parquet(versions[max(versions)]).select(self.key, self.measure)
 
 
 def start_top_not_found_endpoints_stream(
@@ -264,7 +252,7 @@ def start_top_not_found_endpoints_stream(
 
     The state keeps the count of every endpoint, not only the current top.
     """
-    counts = R.count_by(R.not_found_requests(clean_logs(lines, _lookup(months))), "endpoint")
+    counts = R.count_by(R.not_found_requests(clean_logs(lines, months)), "endpoint")
     merger = TopKMerge(output, "endpoint", k=k)
     writer = counts.writeStream.outputMode("update").foreachBatch(merger.write)
     return _start(writer, checkpoint, trigger)
@@ -272,6 +260,9 @@ def start_top_not_found_endpoints_stream(
 
 # ---------------------------------------------------------------- watermarked
 
+CLOCK_AHEAD_SECONDS = 600
+
+
 def start_hourly_requests_watermarked_stream(
     lines: DataFrame,
     months,
@@ -287,11 +278,14 @@ def start_hourly_requests_watermarked_stream(
     so servers in different zones share one clock.  A window is emitted once
     the watermark, the latest instant seen minus ``allowed_lateness``,
     passes its end; lines that arrive after that are dropped, which is what
-    keeps the state small.  Lines without a usable time are left out.
+    keeps the state small.  Lines without a usable time are left out, and so
+    are lines from clocks more than ``CLOCK_AHEAD_SECONDS`` fast: one of them
+    would push the watermark past all honest lines.
     """
-    rows = clean_logs(lines, _lookup(months), keep_timestamp=True)
+    rows = clean_logs(lines, months, keep=["received_at"], keep_timestamp=True)
     instant = F.timestamp_seconds(P.event_epoch_seconds("time", "timestamp"))
-    timed = rows.select(instant.alias("instant")).filter(F.col("instant").isNotNull())
+    latest = F.col("received_at") + F.make_dt_interval(secs=F.lit(CLOCK_AHEAD_SECONDS))
+    timed = rows.select(instant.alias("instant"), latest.alias("latest")).filter("instant <= latest").select("instant")
     agg = (
         timed.withWatermark("instant", allowed_lateness)
         .groupBy(F.window("instant", "1 hour").alias("w"))
