@@ -3,9 +3,8 @@
 Requests are counted per wall-clock hour.  The data is taken to
 begin and end with the first and last day of regular traffic, so a few lines
 with clocks days off do not move the ends.  Hours without requests inside the history
-count as zero.  The model is seasonal: the forecast for an hour is the median
-count of the same hour of day over all days of the data, which single storms
-don't move, with a band of two standard deviations.  (A weekday-and-hour profile has only a
+count as zero.  The model is seasonal: the forecast for an hour is the mean
+count of the same hour of day over all days of the data, with a band of two standard deviations.  (A weekday-and-hour profile has only a
 handful of samples per slot and scored worse on held-out weeks.)  Everything runs as DataFrame jobs; the
 hour grids come from Spark's ``sequence`` and have one row per hour of the
 history or the horizon.
@@ -39,7 +38,8 @@ def data_span(hourly: DataFrame) -> tuple[datetime, datetime] | None:
     """The first and the last hour of the days with regular traffic.
 
     Days with only a few requests, as clocks set days off leave them, don't
-    move the ends.  A day cut short counts by the hours that it has.
+    move the ends.  Next to regular days, a day cut short counts by the hours
+    that it has.
     """
     daily = hourly.groupBy(F.to_date("hour_start").alias("day")).agg(
         F.sum("n").alias("n"), F.min("hour_start").alias("first"), F.max("hour_start").alias("last")
@@ -47,8 +47,11 @@ def data_span(hourly: DataFrame) -> tuple[datetime, datetime] | None:
     median = daily.agg(F.percentile_approx("n", 0.5).alias("m")).first()["m"]
     if median is None:
         return None
+    least = REGULAR_SHARE * float(median)
+    whole = daily.filter(F.col("n") >= least).agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    near = F.col("day").between(whole["first"] - timedelta(days=1), whole["last"] + timedelta(days=1))
     share_of_day = (F.hour("last") - F.hour("first") + 1) / 24
-    regular = daily.filter(F.col("n") >= REGULAR_SHARE * float(median) * share_of_day)
+    regular = daily.filter(near & (F.col("n") >= least * share_of_day))
     return tuple(regular.agg(F.min("first"), F.max("last")).first())
 
 
@@ -94,7 +97,7 @@ def hourly_request_forecast(
     )
     # At most 24 rows: one per hour of day.
     profile = history.groupBy(*_slot()).agg(
-        F.median("n").alias("typical"),
+        F.avg("n").alias("mean"),
         F.coalesce(F.stddev_samp("n"), F.lit(0.0)).alias("sd"),
         F.count(F.lit(1)).alias("n_history"),
     )
@@ -104,9 +107,9 @@ def hourly_request_forecast(
         .join(F.broadcast(profile), ["hour"], "left")
         .select(
             "hour_start",
-            F.coalesce(F.col("typical"), F.lit(0.0)).alias("forecast"),
-            F.greatest(F.lit(0.0), F.coalesce(F.col("typical") - 2 * F.col("sd"), F.lit(0.0))).alias("lower"),
-            F.coalesce(F.col("typical") + 2 * F.col("sd"), F.lit(0.0)).alias("upper"),
+            F.coalesce(F.col("mean"), F.lit(0.0)).alias("forecast"),
+            F.greatest(F.lit(0.0), F.coalesce(F.col("mean") - 2 * F.col("sd"), F.lit(0.0))).alias("lower"),
+            F.coalesce(F.col("mean") + 2 * F.col("sd"), F.lit(0.0)).alias("upper"),
             F.coalesce(F.col("n_history"), F.lit(0)).cast("bigint").alias("n_history"),
         )
         .orderBy("hour_start")
