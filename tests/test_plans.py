@@ -183,7 +183,7 @@ def test_steady_traffic_is_forecast_as_it_is(spark):
         F.expr("timestampadd(MINUTE, cast(id * 6 as int), TIMESTAMP_NTZ'2026-03-01 00:00:00')").alias("time")
     )
     rows = hourly_request_forecast(clean, horizon_hours=24).collect()
-    assert {r["forecast"] for r in rows} == {10.0}
+    assert all(math.isclose(r["forecast"], 10) for r in rows)
     assert str(rows[0]["hour_start"]) == "2026-03-07 09:00:00"
 
 

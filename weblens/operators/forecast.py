@@ -4,7 +4,7 @@ Requests are counted per wall-clock hour.  The data is taken to
 begin and end with the first and last day of regular traffic, so a few lines
 with clocks days off do not move the ends.  Hours without requests inside the history
 count as zero.  The model is seasonal: the forecast for an hour is the mean
-count of the same hour of day over all days of the data, with a band of two standard deviations.  (A weekday-and-hour profile has only a
+(recent days weigh more) count of the same hour of day over all days of the data, with a band of two standard deviations.  (A weekday-and-hour profile has only a
 handful of samples per slot and scored worse on held-out weeks.)  Everything runs as DataFrame jobs; the
 hour grids come from Spark's ``sequence`` and have one row per hour of the
 history or the horizon.
@@ -24,6 +24,9 @@ from weblens.session import shared_dir
 # A day carries regular traffic when it has at least this share of the median daily count.
 REGULAR_SHARE = 0.2
 
+# A day this much older counts half as much, so the forecast follows lasting changes in traffic.
+HALF_LIFE_DAYS = 7
+
 
 def hourly_counts(clean: DataFrame) -> DataFrame:
     """``hour_start, n``: requests per wall-clock hour with at least one request."""
@@ -95,10 +98,13 @@ def hourly_request_forecast(
         .join(hourly.filter(F.col("hour_start").between(_ntz(start), _ntz(end))), "hour_start", "left")
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("double"))
     )
+    age_days = F.datediff(F.lit(end.date()), F.to_date("hour_start"))
+    weight = F.pow(F.lit(0.5), age_days / F.lit(HALF_LIFE_DAYS))
+    mean = F.sum(weight * F.col("n")) / F.sum(weight)
     # At most 24 rows: one per hour of day.
     profile = history.groupBy(*_slot()).agg(
-        F.avg("n").alias("mean"),
-        F.coalesce(F.stddev_samp("n"), F.lit(0.0)).alias("sd"),
+        mean.alias("mean"),
+        F.sqrt(F.greatest(F.lit(0.0), F.sum(weight * F.col("n") * F.col("n")) / F.sum(weight) - mean * mean)).alias("sd"),
         F.count(F.lit(1)).alias("n_history"),
     )
     future = _hour_grid(spark, end + timedelta(hours=1), end + timedelta(hours=horizon_hours))
