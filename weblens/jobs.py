@@ -1,9 +1,9 @@
 """Ready-to-run reports over a folder of log tables.
 
-Each function takes a ``SparkSession`` and the folder that holds the
-``access_lines``, ``log_files`` and ``month_names`` Parquet tables, and
-returns the report as a DataFrame (nothing runs until the caller acts on
-it, except where noted).  These are thin compositions of the operators in
+Each function takes a ``SparkSession`` and a folder, and returns the report as
+a DataFrame (nothing runs until the caller acts on it, except where noted).
+The folder holds the ``access_lines``, ``log_files`` and ``month_names`` Parquet
+tables, or raw log files, gzip or plain.  These are thin compositions of the operators in
 ``weblens.operators`` and ``weblens.plans``; use those directly to run the
 same logic over other inputs.
 """
@@ -22,18 +22,19 @@ from weblens.sources import tables as T
 from weblens.sources import text as X
 
 
-def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lines(spark: SparkSession, tables_dir: str, *, numbered: bool = True) -> DataFrame:
     """The delivered lines, spread over the session's cores for parsing."""
-    return X.spread_lines(T.access_lines(spark, tables_dir))
+    return X.spread_lines(T.access_lines(spark, tables_dir, numbered=numbered))
 
 
 def clean(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """The clean request table of every delivered line."""
-    return _clean_logs(lines(spark, tables_dir), T.month_names(spark, tables_dir), **options)
+    numbered = "line_no" in options.get("keep", ())
+    return _clean_logs(lines(spark, tables_dir, numbered=numbered), T.month_names(spark, tables_dir), **options)
 
 
 def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parse_logs(lines(spark, tables_dir))
+    return _parse_logs(lines(spark, tables_dir, numbered=False))
 
 
 # ---------------------------------------------------------------- parse and audit
@@ -304,43 +305,52 @@ def late_arrival_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- written tables
 
 def _output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """A stable folder per job and input below the shared folder, so reruns replace their output."""
+    """A folder per job and input that later sessions find again."""
     import hashlib
 
-    from weblens.session import job_dir
+    from weblens.session import lasting_dir
 
-    return job_dir(spark, job, hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+    return lasting_dir(spark, job, hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
 
 
-def ingest_clean_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _ingested(spark: SparkSession, tables_dir: str, output: str | None) -> str:
+    """Parse all lines into a new version of the ingest table and return its folder."""
+    from weblens.plans.ingest import write_ingest
+    from weblens.session import new_version
+
+    version = new_version(output or _output_dir(spark, "ingest_clean_logs", tables_dir))
+    write_ingest(lines(spark, tables_dir), T.month_names(spark, tables_dir), version)
+    return version
+
+
+def ingest_clean_logs(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the clean table and the quarantine in one pass, and return the clean table.
 
-    Runs the write when called.
+    Runs the write when called.  Each run writes a new version below
+    ``output``; ``weblens.session.newest_version`` names the one that counts,
+    and tables returned earlier stay readable.
     """
-    from weblens.plans.ingest import read_clean, write_ingest
+    from weblens.plans.ingest import read_clean
 
-    out = _output_dir(spark, "ingest_clean_logs", tables_dir)
-    write_ingest(lines(spark, tables_dir), T.month_names(spark, tables_dir), out)
-    return read_clean(spark, out)
+    return read_clean(spark, _ingested(spark, tables_dir, output))
 
 
-def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the clean table and the quarantine in one pass, and return the quarantine.
+def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
+    """Like ``ingest_clean_logs``, but returns the quarantine."""
+    from weblens.plans.ingest import read_quarantine
 
-    Runs the write when called.
-    """
-    from weblens.plans.ingest import read_quarantine, write_ingest
+    return read_quarantine(spark, _ingested(spark, tables_dir, output))
 
-    out = _output_dir(spark, "ingest_clean_logs", tables_dir)
-    write_ingest(lines(spark, tables_dir), T.month_names(spark, tables_dir), out)
-    return read_quarantine(spark, out)
 
+def dedupe_redelivered_lines(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write each delivered line once, as a new version below ``output``, and return that table.
 
-def dedupe_redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each delivered line once and return that table.  Runs the write when called."""
+    Runs the write when called.
+    """
     from weblens.plans.ingest import write_deduplicated
+    from weblens.session import new_version
 
-    out = _output_dir(spark, "dedupe_redelivered_lines", tables_dir)
+    out = new_version(output or _output_dir(spark, "dedupe_redelivered_lines", tables_dir))
     return write_deduplicated(T.access_lines(spark, tables_dir), out)
 
 
@@ -361,41 +371,43 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _chart_series(clean(spark, tables_dir))
 
 
-def incremental_ingest_files(spark: SparkSession, tables_dir: str, *, step_days: int = 7) -> DataFrame:
+def incremental_ingest_files(
+    spark: SparkSession, tables_dir: str, *, step_days: int = 7, target: str | None = None
+) -> DataFrame:
     """Ingest the log files as they were delivered, one run per ``step_days`` of deliveries.
 
-    Runs every cutoff in order into a fresh target, then a final run that
-    takes everything left, and returns the resulting clean table.  Runs the
-    jobs when called.
+    Runs every cutoff in order, then a final run that takes everything left,
+    and returns the resulting clean table.  A later call, in this session or
+    another, resumes the table at ``target`` and adds only new lines.  Runs
+    the jobs when called.
     """
-    import uuid
-
     from weblens.plans.incremental import IncrementalIngest, delivery_cutoffs, file_availability
 
     all_lines = lines(spark, tables_dir)
     files = T.log_files(spark, tables_dir)
     months = T.month_names(spark, tables_dir)
-    ingest = IncrementalIngest(spark, _output_dir(spark, "incremental_ingest_files", tables_dir) + "/" + uuid.uuid4().hex)
-    for cutoff in delivery_cutoffs(file_availability(all_lines, files), step_days):
-        ingest.run_once(all_lines, files, months, as_of=cutoff)
+    ingest = IncrementalIngest(spark, target or _output_dir(spark, "incremental_ingest_files", tables_dir))
+    if not ingest.runs():
+        for cutoff in delivery_cutoffs(file_availability(all_lines, files), step_days):
+            ingest.run_once(all_lines, files, months, as_of=cutoff)
     ingest.run_once(all_lines, files, months, as_of=None)
     return ingest.table()
 
 
-def upsert_daily_host_traffic(spark: SparkSession, tables_dir: str, *, period_days: int = 7) -> DataFrame:
-    """Merge the lines received in each ``period_days`` period, in order, into a fresh daily host table.
+def upsert_daily_host_traffic(
+    spark: SparkSession, tables_dir: str, *, period_days: int = 7, target: str | None = None
+) -> DataFrame:
+    """Merge the lines received in each ``period_days`` period, in order, into the daily host table at ``target``.
 
-    Runs the merges when called and returns the final table.
+    A later call merges only lines received since.  Runs the merges when
+    called and returns the final table.
     """
-    import uuid
+    from weblens.plans.upsert import DailyHostTraffic
 
-    from weblens.plans.upsert import DailyHostTraffic, arrival_batches, batch_lines
-
-    all_lines = T.access_lines(spark, tables_dir)
-    months = T.month_names(spark, tables_dir)
-    table = DailyHostTraffic(spark, _output_dir(spark, "upsert_daily_host_traffic", tables_dir) + "/" + uuid.uuid4().hex)
-    for seq, start, end in arrival_batches(all_lines, period_days):
-        table.merge(X.spread_lines(batch_lines(all_lines, start, end)), months, seq)
+    table = DailyHostTraffic(spark, target or _output_dir(spark, "upsert_daily_host_traffic", tables_dir))
+    table.merge_arrivals(
+        T.access_lines(spark, tables_dir, numbered=False), T.month_names(spark, tables_dir), period_days
+    )
     return table.table()
 
 

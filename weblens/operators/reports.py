@@ -163,6 +163,15 @@ def daily_requests(clean: DataFrame, *, grain: str = "day") -> DataFrame:
     return count_by(clean, key, name="total_reqs").orderBy(F.col(name).asc_nulls_last())
 
 
+def with_time(counts: DataFrame, measure: str) -> DataFrame:
+    """Groups whose ``measure``, a ``count("time")``, is above 0.
+
+    A filter on ``time`` itself would move below the aggregate and down to the
+    lines, where the whole time expression would run once more per use.
+    """
+    return counts.filter(F.col(measure) > 0)
+
+
 def avg_daily_requests_per_host(clean: DataFrame, *, grain: str = "day") -> DataFrame:
     """Requests, distinct hosts and requests per host for each day with a time.
 
@@ -170,12 +179,11 @@ def avg_daily_requests_per_host(clean: DataFrame, *, grain: str = "day") -> Data
     original analysis need no join.
     """
     key, name = _grain(grain)
-    timed = clean.filter(F.col("time").isNotNull())
-    out = timed.groupBy(key).agg(
-        _count().alias("total_reqs"),
+    out = clean.groupBy(key).agg(
+        F.count("time").alias("total_reqs"),
         F.count_distinct("host").alias("total_hosts"),
     )
-    return out.withColumn(
+    return with_time(out, "total_reqs").withColumn(
         "avg_reqs", F.try_divide(F.col("total_reqs").cast("double"), F.col("total_hosts").cast("double"))
     ).orderBy(name)
 
@@ -214,17 +222,16 @@ def not_found_by_date(clean: DataFrame) -> DataFrame:
 
 
 def not_found_by_date_hour(clean: DataFrame) -> DataFrame:
-    timed = not_found_requests(clean).filter(F.col("time").isNotNull())
-    return count_by(timed, P.calendar_date().alias("date"), P.hour_of_day().alias("hour")).orderBy("date", "hour")
+    by_hour = not_found_requests(clean).groupBy(P.calendar_date().alias("date"), P.hour_of_day().alias("hour"))
+    return with_time(by_hour.agg(F.count("time").alias("n_requests")), "n_requests").orderBy("date", "hour")
 
 
 def not_found_share_by_date(clean: DataFrame) -> DataFrame:
-    timed = clean.filter(F.col("time").isNotNull())
-    out = timed.groupBy(P.calendar_date().alias("date")).agg(
-        _count().alias("total_reqs"),
+    out = clean.groupBy(P.calendar_date().alias("date")).agg(
+        F.count("time").alias("total_reqs"),
         F.count_if(F.col("status") == NOT_FOUND).alias("n_not_found"),
     )
-    return out.withColumn(
+    return with_time(out, "total_reqs").withColumn(
         "share", F.try_divide(F.col("n_not_found").cast("double"), F.col("total_reqs").cast("double"))
     ).orderBy("date")
 
@@ -330,8 +337,8 @@ def top_hosts_per_date(clean: DataFrame, k: int = 10) -> DataFrame:
     while sorting (a window group limit), so a busy date costs its distinct
     hosts, not its requests.
     """
-    timed = clean.filter(F.col("time").isNotNull())
-    counts = count_by(timed, P.calendar_date().alias("date"), "host")
+    by_host = clean.groupBy(P.calendar_date().alias("date"), "host")
+    counts = with_time(by_host.agg(F.count("time").alias("n_requests")), "n_requests")
     w = Window.partitionBy("date").orderBy(F.col("n_requests").desc(), F.col("host").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -1,21 +1,25 @@
-"""Incremental ingestion: each delivered log file cleaned exactly once across runs.
+"""Incremental ingestion: each line of the delivered log files cleaned exactly once across runs.
 
 A file becomes available when the collector lists it as delivered, or, for a
 file missing from the listing, when its last line arrived.  Each run takes
-the files that became available since the files already taken, in
-availability order, and appends their clean rows to the target table.
+the available files that have lines not yet taken, and appends the clean rows
+of those lines to the target table.  Lines may still arrive for a file taken
+earlier, in order of ``received_at``: the ledger says how far each file was
+taken, and a later run takes the rest.  Lines without ``received_at`` count as
+the first of their file.
 
 Exactly-once across stops and restarts comes from two folders under the
 target, both written by Spark jobs:
 
-* ``_ledger/run=N`` lists the files of run ``N``; it is written first and
-  never changes.
+* ``_ledger/run=N`` lists the files of run ``N``, each with the arrival times
+  after and through which its lines are taken; it is written first and never
+  changes.
 * ``data/run=N`` holds run ``N``'s clean rows, written with Spark's commit
   protocol, so it is either complete (has ``_SUCCESS``) or shows no rows.
 
 A run whose ledger exists but whose data did not commit is redone from its
 own ledger, overwriting its data folder, before any new run starts.  So a
-file is never taken twice (the ledger says who took it) and never lost (its
+line is never taken twice (the ledger says who took it) and never lost (its
 run is redone until its data commits).
 """
 
@@ -25,13 +29,23 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
 from weblens.plans.clean import clean_logs
 from weblens.session import finished_parts, path_exists
 
+LEDGER_SCHEMA = "log_file STRING, available_at TIMESTAMP, after TIMESTAMP, through TIMESTAMP"
+CLEAN_SCHEMA = (
+    "host STRING, method STRING, endpoint STRING, protocol STRING, status INT, content_size BIGINT, time TIMESTAMP_NTZ"
+)
+
+
+def arrived_at() -> Column:
+    """When a line arrived; the earliest time there is for lines that don't say."""
+    return F.coalesce(F.col("received_at"), F.lit("0001-01-02 00:00:00").cast("timestamp"))
+
 
 @dataclass
 class RunResult:
@@ -40,11 +54,13 @@ class RunResult:
 
 
 def file_availability(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``log_file, available_at``: when each file with lines could first be ingested."""
-    last_line = lines.groupBy("log_file").agg(F.max("received_at").alias("last_received"))
+    """``log_file, available_at, through``: when each file could first be ingested, and when its last line arrived."""
+    last_line = lines.groupBy("log_file").agg(
+        F.max("received_at").alias("last_received"), F.max(arrived_at()).alias("through")
+    )
     listed = files.select(F.col("file_name").alias("log_file"), "delivered_at").dropDuplicates(["log_file"])
     return last_line.join(listed, "log_file", "left").select(
-        "log_file", F.coalesce(F.col("delivered_at"), F.col("last_received")).alias("available_at")
+        "log_file", F.coalesce(F.col("delivered_at"), F.col("last_received")).alias("available_at"), "through"
     )
 
 
@@ -58,9 +74,12 @@ class IncrementalIngest:
         self.data = f"{self.target}/data"
 
     # -------------------------------------------------------------- state
-    def _ledger_df(self) -> DataFrame | None:
+    def _taken(self) -> DataFrame:
+        """``_file, after``: how far each file was taken by all runs so far."""
         runs = finished_parts(self.spark, self.ledger, "run")
-        return self.spark.read.parquet(*runs.values()) if runs else None
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*runs.values()) if runs else \
+            self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return ledger.groupBy(F.col("log_file").alias("_file")).agg(F.max("through").alias("after"))
 
     def runs(self) -> list[int]:
         return sorted(finished_parts(self.spark, self.ledger, "run"))
@@ -72,20 +91,20 @@ class IncrementalIngest:
     def plan_run(self, availability: DataFrame, as_of: datetime | None) -> int | None:
         """Record the next run's files in the ledger; returns its number, or None when nothing is new."""
         ready = availability if as_of is None else availability.filter(F.col("available_at") <= F.lit(as_of))
-        ledger = self._ledger_df()
-        if ledger is not None:
-            ready = ready.join(ledger.select("log_file"), "log_file", "left_anti")
-        if ready.limit(1).count() == 0:
+        ready = ready.join(self._taken(), F.col("log_file").eqNullSafe(F.col("_file")), "left")
+        ready = ready.filter("after IS NULL OR through > after").select("log_file", "available_at", "after", "through")
+        if ready.isEmpty():
             return None
-        runs = self.runs()
-        run = (runs[-1] + 1) if runs else 1
-        ready.select("log_file", "available_at").write.mode("overwrite").parquet(f"{self.ledger}/run={run}")
+        run = max(self.runs(), default=0) + 1
+        ready.write.mode("overwrite").parquet(f"{self.ledger}/run={run}")
         return run
 
     def write_run(self, run: int, lines: DataFrame, months: DataFrame | Mapping[str, int]) -> None:
-        """Clean the lines of the run's files and write them as the run's data (replacing any partial attempt)."""
-        files = self.spark.read.parquet(f"{self.ledger}/run={run}").select("log_file")
-        taken = lines.join(files.distinct(), "log_file", "left_semi")
+        """Clean the run's lines and write them as the run's data (replacing any partial attempt)."""
+        files = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.ledger}/run={run}")
+        files = files.withColumnRenamed("log_file", "_file")
+        new = (arrived_at() <= F.col("through")) & (F.col("after").isNull() | (arrived_at() > F.col("after")))
+        taken = lines.join(files, F.col("log_file").eqNullSafe(F.col("_file")) & new, "left_semi")
         clean_logs(taken, months).write.mode("overwrite").parquet(f"{self.data}/run={run}")
 
     def run_once(
@@ -107,11 +126,10 @@ class IncrementalIngest:
 
     def table(self) -> DataFrame:
         """The clean table: the rows of every committed run."""
-        if not path_exists(self.spark, self.data):
-            schema = "host STRING, method STRING, endpoint STRING, protocol STRING, status INT, " \
-                     "content_size BIGINT, time TIMESTAMP_NTZ"
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.data).select(*P.CLEAN_COLUMNS)
+        runs = finished_parts(self.spark, self.data, "run")
+        if not runs:
+            return self.spark.createDataFrame([], CLEAN_SCHEMA)
+        return self.spark.read.schema(CLEAN_SCHEMA).parquet(*runs.values()).select(*P.CLEAN_COLUMNS)
 
 
 def delivery_cutoffs(availability: DataFrame, step_days: int) -> list[datetime]:

@@ -13,6 +13,10 @@ already carries its number or a later one, so merging a batch twice (after
 a crash, or by mistake) leaves the table unchanged, even when the first
 attempt stopped halfway through replacing partitions.  Batches must be
 merged in sequence order.
+
+``merge_arrivals`` records the arrival times that each batch covers in
+``_batches`` before it merges the batch.  The next call repeats the last one, in
+case it stopped halfway, and goes on from its end.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
 from weblens.plans.clean import clean_logs
-from weblens.session import path_exists, shared_dir
+from weblens.session import finished_parts, path_exists, shared_dir
+from weblens.sources.text import spread_lines
 
 MEASURES = ("n_requests", "n_bytes", "n_not_found")
 TABLE_COLUMNS = ("date", "host", *MEASURES)
@@ -33,13 +38,13 @@ TABLE_COLUMNS = ("date", "host", *MEASURES)
 def daily_host_traffic(clean: DataFrame) -> DataFrame:
     """``date, host, n_requests, n_bytes, n_not_found`` over clean rows that have a time."""
     return (
-        clean.filter(F.col("time").isNotNull())
-        .groupBy(P.calendar_date().alias("date"), "host")
+        clean.groupBy(P.calendar_date().alias("date"), "host")
         .agg(
-            F.count(F.lit(1)).alias("n_requests"),
+            F.count("time").alias("n_requests"),
             F.sum("content_size").alias("n_bytes"),
             F.count_if(F.col("status") == 404).alias("n_not_found"),
         )
+        .filter("n_requests > 0")  # no filter on the time itself, which would be parsed again for it
     )
 
 
@@ -92,6 +97,19 @@ class DailyHostTraffic:
         )
         return True
 
+    def merge_arrivals(self, lines: DataFrame, months: DataFrame | Mapping[str, int], period_days: int) -> None:
+        """Merge all lines received since the last call, one batch per ``period_days`` of arrivals."""
+        period, folder, last = "start TIMESTAMP, end TIMESTAMP", f"{self.target}/_batches", 0
+        if known := finished_parts(self.spark, folder, "batch"):
+            last = max(known)
+            start, end = self.spark.read.schema(period).parquet(known[last]).first()
+            self.merge(spread_lines(batch_lines(lines, start, end)), months, last)
+            lines = lines.filter(F.col("received_at") >= F.lit(end))
+        for seq, start, end in arrival_batches(lines, period_days):
+            batch = self.spark.createDataFrame([(start, end)], period).coalesce(1)
+            batch.write.mode("overwrite").parquet(f"{folder}/batch={last + seq}")
+            self.merge(spread_lines(batch_lines(lines, start, end)), months, last + seq)
+
     def table(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame(
@@ -105,7 +123,10 @@ class DailyHostTraffic:
 
 
 def arrival_batches(lines: DataFrame, period_days: int) -> list[tuple[int, object, object]]:
-    """``(seq, start, end)`` of successive ``period_days`` periods of ``received_at`` (bounds read back)."""
+    """``(seq, start, end)`` of successive ``period_days`` periods of ``received_at`` (bounds read back).
+
+    The last one ends right after the last line, so that later lines fall into new batches.
+    """
     from datetime import timedelta
 
     bounds = lines.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
@@ -114,7 +135,7 @@ def arrival_batches(lines: DataFrame, period_days: int) -> list[tuple[int, objec
         return []
     out, seq, start = [], 1, lo
     while start <= hi:
-        end = start + timedelta(days=period_days)
+        end = min(start + timedelta(days=period_days), hi + timedelta(microseconds=1))
         out.append((seq, start, end))
         seq, start = seq + 1, end
     return out

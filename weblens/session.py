@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -52,6 +53,27 @@ def fresh_job_dir(spark: SparkSession, name: str) -> str:
     return job_dir(spark, name, uuid.uuid4().hex)
 
 
+def lasting_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder that is the same in every session with the same ``spark.checkpoint.dir``.
+
+    Spark adds a folder of its own per application to that setting; tables that
+    later sessions replace or resume lie beside those.
+    """
+    configured = shared_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return "/".join([configured, "weblens-tables", *parts])
+
+
+def new_version(output: str) -> str:
+    """A new folder below ``output`` for one whole write of a table; earlier ones stay readable."""
+    return f"{output.rstrip('/')}/version={time.time_ns()}"
+
+
+def newest_version(spark: SparkSession, output: str) -> str | None:
+    """The folder of the last finished write below ``output``."""
+    versions = finished_parts(spark, output, "version")
+    return versions[max(versions)] if versions else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the Hadoop file system that owns it.
 

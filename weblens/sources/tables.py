@@ -3,15 +3,24 @@
 ``access_lines`` holds one row per delivered log line, ``log_files`` lists the
 delivered files and ``month_names`` maps month abbreviations to numbers.  Only
 the columns a job uses are read: Spark prunes the rest at the Parquet scan.
+
+A folder without ``access_lines.parquet`` is taken as a folder of raw log files,
+gzip or plain, in any sub-folders: the same three tables are then read from the
+files themselves and from the English month names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from weblens.session import path_exists
+from weblens.sources.text import read_log_lines
 
 ACCESS_LINES = "access_lines"
 LOG_FILES = "log_files"
 MONTH_NAMES = "month_names"
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,16 +31,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``line_id, log_file, line_no, received_at, value``; one row per delivered line."""
+def holds_raw_files(spark: SparkSession, tables_dir: str) -> bool:
+    return not path_exists(spark, table_path(tables_dir, ACCESS_LINES))
+
+
+def access_lines(spark: SparkSession, tables_dir: str, *, numbered: bool = True) -> DataFrame:
+    """``line_id, log_file, line_no, received_at, value``; one row per delivered line.
+
+    Without ``numbered``, lines of raw files have no ``line_no``, which saves a read.
+    """
+    if holds_raw_files(spark, tables_dir):
+        return read_log_lines(spark, tables_dir, numbered=numbered)
     return read_table(spark, tables_dir, ACCESS_LINES)
 
 
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, server, codec, n_bytes, delivered_at``; one row per listed file."""
+    if holds_raw_files(spark, tables_dir):
+        path = F.col("_metadata.file_path")
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir).select(
+            path.alias("file_name"), F.element_at(F.split(path, "/"), -2).alias("server"),
+            F.when(path.endswith(".gz"), "gzip").otherwise("none").alias("codec"),
+            F.col("length").alias("n_bytes"), F.col("modificationTime").alias("delivered_at"),
+        )
     return read_table(spark, tables_dir, LOG_FILES)
 
 
 def month_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``abbr, month``; the month lookup used to read log times."""
+    if holds_raw_files(spark, tables_dir):
+        return spark.createDataFrame([(name, k) for k, name in enumerate(MONTHS, 1)], "abbr STRING, month INT")
     return read_table(spark, tables_dir, MONTH_NAMES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
@@ -26,6 +26,34 @@ def read_logs(spark: SparkSession, paths: str | Sequence[str], *, recursive: boo
     return reader.text(list(paths))
 
 
+def read_log_lines(spark: SparkSession, paths: str | Sequence[str], *, numbered: bool = True) -> DataFrame:
+    """``line_id, log_file, line_no, received_at, value`` of every line of raw log files.
+
+    ``received_at`` is the file's modification time.  ``line_id`` is unique
+    within one read.  Line numbers count the lines of a file's earlier splits
+    first, which reads the files twice; without ``numbered`` they are NULL and
+    one read is enough.
+    """
+    raw = read_logs(spark, paths).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
+    )
+    if not numbered:
+        return raw.select("line_id", "log_file", F.lit(None).cast("bigint").alias("line_no"), "received_at", "value")
+    # Ids rise by one from line to line within a split, so one shift per split turns them into line numbers.
+    splits = raw.groupBy("log_file", "_start").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("log_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select(
+        "log_file", "_start", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")
+    )
+    return raw.join(shifts, ["log_file", "_start"], "left").select(
+        "line_id", "log_file", (F.col("line_id") + F.col("_shift")).alias("line_no"), "received_at", "value"
+    )
+
+
 def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread lines over more tasks when the input gives too few splits.
 
