@@ -2,7 +2,7 @@
 
     python -m weblens TABLES_DIR JOB [--output PATH] [--rows N]
 
-TABLES_DIR holds access_lines.parquet, log_files.parquet and month_names.parquet;
+TABLES_DIR holds access_lines.parquet, log_files.parquet and month_names.parquet, or raw log files;
 JOB is any function of ``weblens.jobs`` (``python -m weblens TABLES_DIR --list``
 lists them).  The result is shown, or written as Parquet to PATH.
 """
