@@ -83,6 +83,12 @@ def test_word_automaton_holds_exactly_its_words(tmp_path):
     assert automaton.get(b"abcd") is None
 
 
+def test_frequent_words_are_those_with_a_large_enough_share(spark):
+    texts = ["a b a", "a c\nd  a", None, "", "b"]
+    assert sorted(byte_bpe.frequent_words(documents(spark, texts), most=4)) == ["a", "b"]
+    assert byte_bpe.frequent_words(documents(spark, [None, ""]), most=4) == []
+
+
 def test_token_ids_equal_the_tokenizer_library(spark):
     path = byte_bpe.default_tokenizer()
     library = Tokenizer.from_file(path)

@@ -18,6 +18,7 @@ import uuid
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 from tokenizers import pre_tokenizers
 
-from weblens.llm.tables import documents
+from weblens.llm.tables import documents, written
 from weblens.llm.word_automaton import WordAutomaton, compile_words
 from weblens.session import job_dir
 
-LEXICON_WORDS = 20_000
+LEXICON_WORDS = 50_000
 _REMEMBERED = 500_000
 _LONG = 64
 
@@ -72,7 +73,9 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in self.special}
-        self.pieces = {i: token for token, i in ranks.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.pieces = np.full(1 + max(*vocab.values(), *self.special.values()), None, object)  # bytes by id
+        for token, i in [*ranks.items(), *((t.encode(), i) for t, i in self.special.items())]:
+            self.pieces[i] = token
         self.merge_word = tiktoken.Encoding("word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.merge_words = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
@@ -103,32 +106,29 @@ class TextEncoder:
     """Encodes texts to packed ids and remembers a bounded number of recent words."""
 
     def __init__(self, path: str, lexicon: WordAutomaton | None = None):
-        self.vocabulary, self.lexicon = vocabulary(path), lexicon
-        encoder = self
+        self.vocabulary = vocabulary(path)
+        encoder, known = self, lexicon.get if lexicon else lambda word: None
 
         class Remembered(dict):
-            """Packed ids of `` word`` by word."""
+            """Packed ids of `` word`` by word, which may hold punctuation or line ends."""
 
             def __missing__(self, word: str) -> bytes:
                 if not word or word[0].isspace() or word[-1].isspace():
                     raise _OddSpace
-                ids = encoder.encode_part(" " + word)
+                spaced = " " + word
+                ids = known(spaced.encode()) or encoder.vocabulary.merge(spaced)
+                packed = array("I", ids).tobytes()
                 if len(word) <= _LONG:
                     if len(self) >= _REMEMBERED:
                         self.clear()
-                    self[word] = ids
-                return ids
+                    self[word] = packed
+                return packed
 
         self.words = Remembered()
 
     def encode_part(self, part: str) -> bytes:
-        """Ids of a stretch of text, word by word."""
-        if self.lexicon is None:
-            return array("I", self.vocabulary.merge(part)).tobytes()
-        ids = array("I")
-        for word in self.vocabulary.split(part):
-            ids.extend(self.lexicon.get(word.encode()) or self.vocabulary.merge_word(word))
-        return ids.tobytes()
+        """Ids of a stretch of text by merging alone."""
+        return array("I", self.vocabulary.merge(part)).tobytes()
 
     def _plain(self, text: str) -> bytes:
         first, *rest = text.split(" ")
@@ -156,21 +156,21 @@ class TextEncoder:
 def decode(path: str, ids: bytes) -> str:
     """The text of packed ids; bytes that aren't UTF-8 become replacement characters."""
     pieces = vocabulary(path).pieces
-    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+    return b"".join(pieces[np.frombuffer(ids, dtype="<u4")].tolist()).decode("utf-8", "replace")
 
 
-def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
-    """About the most frequent space-separated words of all texts, by a mergeable sketch of fixed size."""
+def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
+    """The space-separated words that each make up at least one in ``most`` of all; so there are at most that many."""
     each = docs.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) between 1 and 64")
-    top = each.select(F.expr(f"approx_top_k(word, {words}, {4 * words})").alias("top")).first()["top"]
-    return [row["item"] for row in top or []]
+    counts = written(each.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n").alias("n")).first()["n"]
+    return [row["word"] for row in counts.where(F.col("n") * most >= (total or 0)).select("word").collect()]
 
 
 def share_lexicon(spark: SparkSession, words: list[str], path: str) -> str:
     """Compile ``words`` and hand the file to all executors; returns the name they know it by."""
     known = vocabulary(path)
-    pieces = {piece for word in words for piece in known.split(" " + word)}
-    data = compile_words((piece.encode(), tuple(known.merge_word(piece))) for piece in pieces)
+    data = compile_words((f" {word}".encode(), tuple(known.merge(f" {word}"))) for word in words)
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(job_dir(spark, "lexicons", name))
     out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
@@ -180,7 +180,7 @@ def share_lexicon(spark: SparkSession, words: list[str], path: str) -> str:
     return name
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _shared_encoder(path: str, lexicon: str | None) -> TextEncoder:
     """One encoder per Python worker, so that remembered words last across batches and tasks."""
     return TextEncoder(path, WordAutomaton(SparkFiles.get(lexicon)) if lexicon else None)
@@ -207,13 +207,19 @@ def decoding(path: str) -> Callable[[Column | str], Column]:
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, the number and digest of its token ids, and the digest of the text decoded from them."""
+    """Per document, the number and digest of its token ids, and the digest of the text decoded from them.
+
+    Each text's ids are digested at once, so that no task holds those of a whole batch.
+    """
     docs, path = documents(spark, tables_dir), default_tokenizer()
     lexicon = share_lexicon(spark, frequent_words(docs), path)
-    encoded = docs.select("doc_id", encoding(path, lexicon)("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoding(path)("ids"), 256).alias("decoded_sha256"),
-    )
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        encoder, rows = _shared_encoder(path, lexicon), []
+        for text in texts:
+            ids = encoder.encode(text)
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decode(path, ids).encode()).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests("text").alias("tokens")).select("doc_id", "tokens.*")

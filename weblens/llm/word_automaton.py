@@ -98,8 +98,8 @@ def _flatten(root: _State) -> bytes:
             targets.append(target.number)
             outputs.append(place(ids))
         first.append(len(labels))
-    parts = [np.array(x, dtype="<i4") for x in (first, final, labels, targets, outputs, pool)]
-    return np.array([len(x) for x in parts], dtype="<i4").tobytes() + b"".join(x.tobytes() for x in parts)
+    parts = [np.array(x, dtype="<i4") for x in (first, final, targets, outputs, pool)]
+    return np.array([len(x) for x in parts], dtype="<i4").tobytes() + b"".join(x.tobytes() for x in parts) + bytes(labels)
 
 
 class WordAutomaton:
@@ -107,29 +107,25 @@ class WordAutomaton:
 
     def __init__(self, path: str):
         with open(path, "rb") as f:
-            data = memoryview(mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)).cast("i")
-        parts, at = [], 6
-        for size in data[:6]:
+            self.file = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
+        sizes = np.frombuffer(self.file, "<i4", 5).tolist()
+        data, parts, at = memoryview(self.file)[: 4 * (5 + sum(sizes))].cast("i"), [], 5
+        for size in sizes:
             parts.append(data[at : at + size])
             at += size
-        self.first, self.final, self.labels, self.targets, self.outputs, self.pool = parts
+        self.first, self.final, self.targets, self.outputs, self.pool = parts
+        self.labels = 4 * at  # where the arcs' labels begin in the file, one byte each
 
     def get(self, word: bytes) -> tuple[int, ...] | None:
         """The word's ids, or None if it isn't in the lexicon."""
-        state, places = 0, []
-        for label in word:
-            low, high = self.first[state], self.first[state + 1]
-            while low < high:  # the arcs of a state are sorted by label
-                middle = (low + high) // 2
-                if self.labels[middle] < label:
-                    low = middle + 1
-                else:
-                    high = middle
-            if low == self.first[state + 1] or self.labels[low] != label:
+        state, places, labels = 0, [], self.labels
+        for k in range(len(word)):
+            arc = self.file.find(word[k : k + 1], labels + self.first[state], labels + self.first[state + 1]) - labels
+            if arc < 0:
                 return None
-            if self.outputs[low]:
-                places.append(self.outputs[low])
-            state = self.targets[low]
+            if self.outputs[arc]:
+                places.append(self.outputs[arc])
+            state = self.targets[arc]
         if self.final[state] < 0:
             return None
         places.append(self.final[state])
