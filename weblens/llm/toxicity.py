@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -162,6 +163,12 @@ class Reader:
         return found
 
 
+@lru_cache(maxsize=1)
+def _shared_reader(landmarks: tuple[str, ...]) -> Reader:
+    """One reader per Python worker, so that words compared in one task are known in the next."""
+    return Reader(Landmarks(list(landmarks)))
+
+
 @dataclass
 class ToxicityModel:
     landmarks: Landmarks
@@ -244,7 +251,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     @F.pandas_udf(ArrayType(DoubleType()))
     def closest(texts: pd.Series) -> pd.Series:
         nothing = np.zeros(len(landmarks.words))
-        return pd.Series([s[s.sum(1).argmax()].tolist() if len(s) else nothing.tolist() for s in Reader(landmarks).read(texts.tolist())])
+        return pd.Series([s[s.sum(1).argmax()].tolist() if len(s) else nothing.tolist() for s in _shared_reader(tuple(landmarks.words)).read(texts.tolist())])
 
     learned = sample.select("toxic", closest("text").alias("values")).toPandas()
     values = np.array(learned["values"].tolist(), float).reshape(len(learned), len(landmarks.words))
@@ -253,11 +260,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 
 def scoring(model: ToxicityModel) -> Callable[[Column | str], Column]:
     """A function of a text column that gives its toxicity from 0 to 1."""
-    readers: dict[str, Reader] = {}
 
     @F.pandas_udf(DoubleType())
     def score(texts: pd.Series) -> pd.Series:
-        reader = readers.setdefault("own", Reader(model.landmarks))
+        reader = _shared_reader(tuple(model.landmarks.words))
         return pd.Series(model.probability(reader.read(texts.tolist())))
 
     return score
