@@ -212,6 +212,17 @@ def test_toxicity_finds_gapped_and_inflected_insults(spark):
     assert max(nothing.probability([np.zeros((0, 0))])) < 0.5
 
 
+def test_insults_of_a_small_group_become_landmarks(spark):
+    rng = np.random.default_rng(9)
+    plain = lambda: " ".join("".join(rng.choice(list("aeioutnrslm"), 6)) for _ in range(12))
+    texts = [f"{plain()} blockhead." for _ in range(240)] + [f"{plain()} dummkopf." for _ in range(10)] + [plain() for _ in range(250)]
+    labels = spark.createDataFrame([(k, int(k < 250)) for k in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, texts), labels)
+    assert {"blockhead", "dummkopf"} <= set(model.landmarks.words)
+    scores = [r["s"] for r in documents(spark, ["so ein dummkopf", plain()]).select("doc_id", toxicity.scoring(model)("text").alias("s")).orderBy("doc_id").collect()]
+    assert scores[0] >= 0.5 > scores[1]
+
+
 def test_dialogues_from_each_side(spark):
     # A made-up chat.
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "hello"), (1, 3, None, None), (None, 0, "ann", "lost")]

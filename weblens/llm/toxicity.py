@@ -3,8 +3,8 @@
 The string kernel compares two words by the letter sequences of length four
 that they share, gaps allowed; each skipped or inserted character makes a match
 count less.  So ``id-iot`` or ``idiiot`` stay close to ``idiot``.  Word stems that
-are far more common in toxic than in other training documents serve as Nyström
-landmarks, which turn the kernel into a short vector per word; insults are
+are more common in toxic than in other training documents, and together cover
+the toxic ones, serve as Nyström landmarks, which turn the kernel into a short vector per word; insults are
 found in every inflected form.  A sentence is
 the sum of its words' vectors.  A linear support vector machine learns from one
 labelled sentence per document, the one closest to the landmarks, and a
@@ -32,7 +32,8 @@ from weblens.sources.tables import read_table
 
 TRAINING_ROWS = 3000
 LANDMARKS = 32
-STEM_LETTERS = (4, 8)
+LEAST_DOCUMENTS = 3
+STEM_LETTERS = (4, 16)
 
 _ORDER, _DECAY, _SHARPNESS = 4, 0.7, 2
 _WIDTH = 24
@@ -211,26 +212,45 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def telling_stems(labelled: DataFrame, most: int = LANDMARKS, least_share: float = 0.05) -> list[str]:
-    """Word stems in at least ``least_share`` of the toxic documents and in few others, none inside another."""
+def telling_stems(labelled: DataFrame, most: int = LANDMARKS, least: int = LEAST_DOCUMENTS) -> list[str]:
+    """Word stems that together cover the toxic documents, none inside another.
+
+    Each is at least twice as common in toxic as in other documents.  The next
+    one is always the stem that covers most toxic documents not yet covered, less
+    what its share of other documents would amount to, so that the insults of a
+    small language or group get their places too.  Once no stem covers ``least``
+    new documents, all are covered a second time, and so on.
+    """
     totals = labelled.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
     if not totals["toxic"]:
         return []
     short, long = STEM_LETTERS
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w) >= short)
     stems = F.flatten(F.transform(words, lambda w: F.transform(F.sequence(F.lit(short), F.least(F.length(w), F.lit(long))), lambda n: F.substring(w, 1, n))))
-    toxic = F.col("toxic") / F.lit(totals["toxic"])
-    clean = (F.col("all") - F.col("toxic")) / F.lit(max(1, totals["all"] - totals["toxic"]))
-    ranked = (
-        labelled.select("toxic", F.explode(F.array_distinct(stems)).alias("stem"))
-        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-        .withColumn("gap", toxic - 5 * clean).where((F.col("gap") >= least_share) & (F.col("toxic") > 1))
-        .orderBy(F.desc("gap"), F.desc(F.length("stem")), "stem").limit(20 * most)
+    by_chance = (F.col("all") - F.col("toxic")) * F.lit(totals["toxic"] / max(1, totals["all"] - totals["toxic"]))
+    found = (
+        labelled.select("doc_id", "toxic", F.explode(F.array_distinct(stems)).alias("stem"))
+        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"), F.collect_set(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("docs"))
+        .withColumn("by_chance", by_chance).where((F.col("toxic") >= least) & (F.col("toxic") >= 2 * F.col("by_chance")))
+        .groupBy(F.array_sort("docs").alias("docs"), "by_chance").agg(F.max(F.struct(F.length("stem"), "stem"))["stem"].alias("stem"))
+        .orderBy(F.desc(F.size("docs") - F.col("by_chance")), F.desc(F.length("stem")), "stem").collect()
     )
-    chosen: list[str] = []
-    for row in ranked.collect():
-        if len(chosen) < most and not any(row["stem"] in c or c in row["stem"] for c in chosen):
-            chosen.append(row["stem"])
+    if not found:
+        return []
+    names, chance = [row["stem"] for row in found], np.array([row["by_chance"] for row in found])
+    starts = np.cumsum([0, *(len(row["docs"]) for row in found)])
+    ids, docs = np.unique(np.concatenate([row["docs"] for row in found]), return_inverse=True)
+    covered, free, times, chosen = np.zeros(len(ids), int), np.ones(len(names), bool), 1, []
+    while len(chosen) < most and free.any():
+        new = np.add.reduceat((covered < times)[docs].astype(int), starts[:-1])
+        gain = np.where(free & (new >= least), new - chance, 0)
+        best = int(gain.argmax())
+        if gain[best] <= 0:
+            times += 1
+            continue
+        chosen.append(names[best])
+        covered[docs[starts[best] : starts[best + 1]]] += 1
+        free &= [name not in names[best] and names[best] not in name for name in names]
     return chosen
 
 
