@@ -45,6 +45,22 @@ def test_secrets_need_a_sound_structure():
     assert secret_scan.find_in_text(None) == secret_scan.find_in_text("") == []
 
 
+def test_every_key_is_found_however_its_lines_are_broken():
+    # Made-up keys with the outline of an Ed25519 key, 64 letters each, and of an OpenSSH key.
+    keys = [base64.b64encode(bytes.fromhex("302e020100300506032b657004220420") + bytes([k]) * 32).decode() for k in (1, 2, 3)]
+    field = lambda value: len(value).to_bytes(4, "big") + value
+    ssh = base64.b64encode(b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"public") + field(b"private")).decode()
+    found = lambda text: [text[s["start"] : s["end"]] for s in secret_scan.find_in_text(text) if s["kind"] in secret_scan.CONFIRMED_KINDS]
+    assert [len(k) for k in keys] == [64] * 3
+    assert found("\n".join(keys)) == keys
+    assert found(f"MAAAAAAAAAAAAAAAAAAA\nMisunderstandings\n{keys[0]}\nend") == keys[:1]
+    for gap in ("\n", "\r\n", "\n    ", " \n\t", r"\n", r"\r\n", r"\\n"):
+        for key in (*keys, ssh):
+            broken = key[:32] + gap + key[32:]
+            assert found(f'"-----BEGIN KEY-----{gap}{broken}{gap}-----END KEY-----"') == [broken]
+            assert found(f"{broken}{gap}{keys[1]}") == [broken, keys[1]]
+
+
 def test_personal_data_patterns_match_their_definition():
     text = "joe@mail.example.com_x@b.org, 10.0.0.256 10.0.0.25, 4111 1111 1111 1111 and +1 (017) 555-7713."  # made up for the test
     found = [(kind, text[a:b]) for kind, a, b in personal_data.find_patterns(text)]

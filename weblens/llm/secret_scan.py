@@ -17,7 +17,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +39,13 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# A DER structure starts with byte 0x30, in base64 the letter M; key files may be wrapped into lines.
-_DER_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{15,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-_SSH_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]*(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Key files may be wrapped into lines, indented, or quoted with their line breaks written as \n.
+_BREAK = r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+_LINES = re.compile(rf"[A-Za-z0-9+/]+(?:{_BREAK}[A-Za-z0-9+/]+)*")
+_LINE = re.compile(rf"([A-Za-z0-9+/]+)(?:{_BREAK})?")
+# A DER structure starts with byte 0x30, in base64 the letter M and one from A to P.
+_KEY_BASE64 = re.compile(r"(?:M[A-P][A-Za-z0-9+/]{14}|b3BlbnNzaC1rZXktdjEA)")
+_BEFORE_KEY = re.compile(r"(?:^|[^A-Za-z0-9+/]|\\[nrt])\Z")
 _KEY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee])[0-9A-Fa-f]{60,}")
 # A JSON object starts with a brace, in base64 an e followed by one of these characters.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])e[w-z0-9_-][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
@@ -48,7 +54,7 @@ _SSH_MAGIC = b"openssh-key-v1\0"
 _INTEGER, _OCTETS, _OID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
-def _element(data: bytes, at: int, limit: int) -> tuple[int, int, int] | None:
+def _element(data: bytes | memoryview, at: int, limit: int) -> tuple[int, int, int] | None:
     """Tag, content start and content end of the DER element at ``at``, if it lies within ``limit``."""
     if at + 2 > limit:
         return None
@@ -61,7 +67,7 @@ def _element(data: bytes, at: int, limit: int) -> tuple[int, int, int] | None:
     return (data[at], start, start + size) if start + size <= limit else None
 
 
-def _children(data: bytes, start: int, end: int) -> list[tuple[int, int, int]]:
+def _children(data: bytes | memoryview, start: int, end: int) -> list[tuple[int, int, int]]:
     """The elements that fill ``start`` to ``end`` exactly, else none."""
     found = []
     while start < end:
@@ -73,7 +79,7 @@ def _children(data: bytes, start: int, end: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def private_key_length(data: bytes) -> int:
+def private_key_length(data: bytes | memoryview) -> int:
     """Length in bytes of the DER private key that ``data`` starts with, or 0."""
     outer = _element(data, 0, len(data))
     if outer is None or outer[0] != _SEQUENCE:
@@ -92,9 +98,9 @@ def private_key_length(data: bytes) -> int:
     return 0
 
 
-def ssh_key_length(data: bytes) -> int:
+def ssh_key_length(data: bytes | memoryview) -> int:
     """Length in bytes of the OpenSSH private key that ``data`` starts with, or 0."""
-    if not data.startswith(_SSH_MAGIC):
+    if bytes(data[: len(_SSH_MAGIC)]) != _SSH_MAGIC:
         return 0
 
     def field(at: int) -> int:
@@ -132,24 +138,51 @@ def is_signed_token(token: str) -> bool:
         return False
 
 
-def _encoded_end(text: str, start: int, size: int) -> int:
-    """Where the base64 of ``size`` bytes that starts at ``start`` ends, with its padding, across line breaks."""
-    left, at = -(-size * 4 // 3), start
-    while left:
-        left -= text[at] not in "\r\n"
-        at += 1
-    padding = -size % 3
-    return at + padding if text.startswith("=" * padding, at) else at
+class _Base64Lines:
+    """Neighbouring lines of base64, read as one from any of their letters on."""
+
+    def __init__(self, text: str, start: int):
+        self.end = _LINES.match(text, start).end()
+        lines = list(_LINE.finditer(text, start, self.end))
+        self.starts = [m.start() for m in lines]
+        self.before = [0, *accumulate(len(m[1]) for m in lines)]
+        self.letters = "".join(m[1] for m in lines)
+        self.decoded: dict[int, memoryview] = {}
+
+    def letter(self, place: int) -> int:
+        """Which letter stands at a place of the text."""
+        line = bisect_right(self.starts, place) - 1
+        return self.before[line] + place - self.starts[line]
+
+    def place(self, letter: int) -> int:
+        line = bisect_right(self.before, letter) - 1
+        return self.starts[line] + letter - self.before[line]
+
+    def data(self, letter: int) -> memoryview:
+        """The bytes from a letter on; decoded once for all letters that are a multiple of four apart."""
+        shift = letter % 4
+        if shift not in self.decoded:
+            body = self.letters[shift:]
+            body = body[: len(body) - (len(body) % 4 == 1)]
+            self.decoded[shift] = memoryview(base64.b64decode(body + "=" * (-len(body) % 4)))
+        return self.decoded[shift][letter // 4 * 3 :]
 
 
 def _keys(text: str) -> Iterator[tuple[str, int, int]]:
-    for pattern in (_DER_BASE64, _SSH_BASE64):
-        for m in pattern.finditer(text):
-            body = re.sub(r"[\r\n=]", "", m[0])
-            data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-            for kind, size in (("private_key", private_key_length(data)), ("ssh_key", ssh_key_length(data))):
-                if size:
-                    yield kind, m.start(), _encoded_end(text, m.start(), size)
+    lines, at = None, 0
+    while m := _KEY_BASE64.search(text, at):
+        start, at = m.start(), m.start() + 1
+        if not _BEFORE_KEY.search(text[max(0, start - 2) : start]):
+            continue
+        if lines is None or start >= lines.end:
+            lines = _Base64Lines(text, start)
+        first = lines.letter(start)
+        data = lines.data(first)
+        for kind, size in (("private_key", private_key_length(data)), ("ssh_key", ssh_key_length(data))):
+            if size:
+                at, padding = lines.place(first - (-size * 4 // 3) - 1) + 1, "=" * (-size % 3)
+                at += len(padding) if text.startswith(padding, at) else 0
+                yield kind, start, at
     for m in _KEY_HEX.finditer(text):
         data = binascii.unhexlify(m[0][: len(m[0]) // 2 * 2])
         for kind, size in (("private_key", private_key_length(data)), ("ssh_key", ssh_key_length(data))):
