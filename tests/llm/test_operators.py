@@ -89,6 +89,18 @@ def test_character_tagger_learns_and_has_right_gradients():
     assert (tagger.tag(held_chars) == held_tags).mean() > 0.95
 
 
+def test_spelled_out_addresses_are_found(spark):
+    tagger = personal_data.train_tagger(documents(spark, ["some plain words to stand between the names of this text " * 4]))
+    # Made-up addresses.
+    spelled = [
+        "joe (AT) mail (DOT) org", "joe [ at ] mail [ dot ] org", "joe{at}mail.org", "joe at mail dot org", "Joe At Mail Dot Example Dot Org", "j.joe [at] mail.org",
+    ]
+    texts = [f"please write to {s}, or stand between the words" for s in spelled]
+    found = personal_data.find_in_texts(texts, tagger)
+    assert [[(s["kind"], t[s["start"] : s["end"]]) for s in spans] for t, spans in zip(texts, found)] == [[("tagged_email", s)] for s in spelled]
+    assert personal_data.find_in_texts(["look at the dot on this page, or stand at ease"], tagger) == [[]]
+
+
 def test_word_automaton_holds_exactly_its_words(tmp_path):
     rng = np.random.default_rng(1)
     words = {bytes(rng.choice(list(b"abc"), rng.integers(0, 7))): tuple(rng.integers(0, 3, rng.integers(0, 4)).tolist()) for _ in range(500)}

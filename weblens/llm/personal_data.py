@@ -5,11 +5,12 @@ check digit) and international phone numbers.  A bidirectional LSTM with CRF
 transitions then tags what people write in other ways: spelled-out addresses,
 phone numbers without a country code, card numbers with unusual separators or
 a mistyped digit.  Its spans carry the kinds in ``TAGGED_KINDS``; they are
-added only where no pattern has found anything.
+added only where no pattern has found anything.  Addresses with a spelled-out
+"at", which show their own extent, are marked the same way without the tagger.
 
 The tagger reads a text through overlapping windows.  Every window that holds
-a digit, an at sign or a bracketed "at" is read; the others can't hold any of
-these kinds.  Where windows overlap, each character takes its tag from the
+a digit, an at sign, a bracketed "at" or an "at" followed by a word and "dot" is
+read, in upper or lower case; the tagger knows no spelling without one of these.  Where windows overlap, each character takes its tag from the
 window in which it stands nearest to the middle, and spans are read from the
 tags of the whole text.
 
@@ -42,7 +43,13 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_CLUE = re.compile(r"[0-9@]|[(\[]at[)\]]")
+# "at" in brackets, or between words if a "dot" is spelled out too ("look at the dot" is none), with the domain.
+_DOT = r"(?:\s*[(\[{<]\s*dot\s*[)\]}>]\s*|\s+dot\s+)"
+_BRACKETED_AT = r"[(\[{<]\s*at\s*[)\]}>]"
+_PLAIN_AT = rf"\bat\s+(?!(?:the|an?|this|that|each|every|one|any|my|your|his|her|its|our|their)\b)[a-z0-9.-]+{_DOT}[a-z0-9]"
+_SPELLED_AT = re.compile(rf"(?:{_BRACKETED_AT}\s*|(?={_PLAIN_AT})at\s+)[a-z0-9-]+(?:(?:{_DOT}|\.)[a-z0-9-]+)+", re.I | re.A)
+_AT = re.compile(rf"@|{_BRACKETED_AT}|{_PLAIN_AT}", re.I | re.A)
+_CLUE = re.compile(rf"[0-9]|{_AT.pattern}", re.I | re.A)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -64,6 +71,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", last)
 
 
+def _spelled_out(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses with a spelled-out "at"; from there back over the local part, as for the at sign."""
+    last = 0
+    for m in _SPELLED_AT.finditer(text):
+        end = m.start()
+        while end > last and text[end - 1].isspace():
+            end -= 1
+        start = end
+        while start > last and text[start - 1] in _LOCAL:
+            start -= 1
+        while start < end and not text[start].isalnum():
+            start += 1
+        if start < end:
+            yield start, m.end()
+        last = m.end()
+
+
 def find_patterns(text: str) -> list[tuple[str, int, int]]:
     """Spans of the plain patterns in one text, by start and then kind."""
     found = [("email", start, end) for start, end in _emails(text)]
@@ -183,7 +207,7 @@ def _sound(text: str, kind: str, start: int, end: int) -> bool:
     """Whether a tagged span has the least that its kind needs; drops fragments."""
     digits = sum(c.isdigit() for c in text[start:end])
     if kind == "tagged_email":
-        return end - start >= _LEAST[kind] and re.search(r"@|[(\[]at[)\]]", text[start:end]) is not None
+        return end - start >= _LEAST[kind] and _AT.search(text[start:end]) is not None
     whole = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
     need = {"tagged_ip": 4, "tagged_card": 14, "tagged_phone": 9}[kind]
     return whole and end - start >= _LEAST[kind] and digits >= need
@@ -192,6 +216,9 @@ def _sound(text: str, kind: str, start: int, end: int) -> bool:
 def find_in_texts(texts: list[str | None], tagger: CharTagger, batch: int = 512) -> list[list[dict]]:
     """All spans of each text, by start and then kind."""
     found = [find_patterns(t) if t and _CLUE.search(t) else [] for t in texts]
+    for text, spans in zip(texts, found, strict=True):
+        if text:
+            spans += [("tagged_email", a, b) for a, b in _spelled_out(text) if all(b <= start or end <= a for _, start, end in spans)]
     pending: list[tuple[int, list[int]]] = []
 
     def flush() -> None:
