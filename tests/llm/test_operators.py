@@ -226,6 +226,14 @@ def test_pages_follow_rules_then_links(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(0, "http://bad.com/de/1", "")] + [
+        (k, f"https://h{k}.info/", f'<a href="https://{f"h{k - 1}.info" if k > 1 else "bad.com"}/de/1">') for k in range(1, 15)
+    ]
+    rows = url_trust.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["verdict"] for r in rows} == {"block"}
+
+
 def test_toxicity_finds_gapped_and_inflected_insults(spark):
     rng = np.random.default_rng(8)
     plain = lambda: " ".join("".join(rng.choice(list("aeioutnrslm"), 6)) for _ in range(12)) + "."

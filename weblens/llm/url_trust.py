@@ -31,8 +31,10 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-ROUNDS = 10
 DAMPING = 0.85
+#: Scores sum to one at most; they are final once a few rounds change them by less than this in total.
+TOLERANCE = 1e-6
+ROUNDS_PER_WRITE = 5
 
 _LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/"'?#>\s]+)"""
 
@@ -71,11 +73,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.union(both.withColumn("n", F.lit(1).cast("long"))).groupBy("source", "target").agg(F.sum("n").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """``host, trust, distrust`` after personalised PageRank from ``seeds`` (``verdict, host, weight``).
 
     The weights of all seeds are scaled to sum to one, so that trust and distrust
-    compare.  Both move in the same joins, distrust over reversed links.
+    compare.  Both move in the same joins, distrust over reversed links, until the
+    scores no longer change; every few rounds they are written, to keep plans short.
     """
     ways = links.select(F.lit("allow").alias("verdict"), F.col("source").alias("host"), "target", "n").union(
         links.select(F.lit("block"), F.col("target"), F.col("source"), "n")
@@ -85,11 +88,16 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: fl
     start = written(seeds.select("verdict", "host", F.col("weight").cast("double").alias("score")), "host-seeds")
     total = start.agg(F.sum("score")).first()[0] or 1.0
     start = start.withColumn("score", F.col("score") / total)
-    score = start
-    for _ in range(rounds):
-        moved = score.join(ways, ["verdict", "host"]).select("verdict", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        kept = start.withColumn("score", (1 - damping) * F.col("score"))
-        score = moved.union(kept).groupBy("verdict", "host").agg(F.sum("score").alias("score"))
+    score, change = start, 1.0
+    kept = start.withColumn("score", (1 - damping) * F.col("score"))
+    while change > tolerance:
+        before = score
+        for _ in range(ROUNDS_PER_WRITE):
+            moved = score.join(ways, ["verdict", "host"]).select("verdict", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
+            score = moved.union(kept).groupBy("verdict", "host").agg(F.sum("score").alias("score"))
+        score = written(score, "host-scores")
+        moves = score.union(before.withColumn("score", -F.col("score"))).groupBy("verdict", "host").agg(F.abs(F.sum("score")).alias("change"))
+        change = moves.agg(F.sum("change")).first()[0] or 0.0
     part = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0))
     return score.groupBy("host").agg(part("allow").alias("trust"), part("block").alias("distrust"))
 
