@@ -276,3 +276,30 @@ def test_edited_text_digest(spark, small_dir):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small_dir}/documents.parquet").where("doc_id in (0, 999)").collect()}
     cut = len(texts[0]) // 3
     assert row["edited_sha256"] == hashlib.sha256((texts[0][: len(texts[0]) - cut] + texts[999][:cut]).encode()).hexdigest()
+
+
+def test_trust_equals_plain_page_rank(spark):
+    draw = np.random.default_rng(4)
+    # Hosts under a suffix with many owners and addresses have no parents, so all ties are links.
+    hosts = [f"h{k}.co.uk" for k in range(25)] + [f"10.0.0.{k}" for k in range(5)]
+    links = draw.random((30, 30)) < 0.07
+    np.fill_diagonal(links, False)
+    seeds = {0: "allow", 3: "allow", 7: "block", 28: "block"}
+    rules = [(verdict, hosts[k], "/seed") for k, verdict in seeds.items()]
+    pages = [(k, f"http://{hosts[k]}/page", " ".join(f'<a href="//{hosts[j]}/x">' for j in np.flatnonzero(links[k]))) for k in range(30)]
+    pages += [(100 + k, f"http://{hosts[k]}/seed", "") for k in seeds]
+    found = url_trust.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+
+    scores = {}
+    for verdict, ways in (("allow", links), ("block", links.T)):
+        start = np.array([(seeds.get(k) == verdict) / len(seeds) for k in range(30)])
+        moves, score = ways / np.maximum(ways.sum(1, keepdims=True), 1), start
+        for _ in range(300):
+            score = 0.15 * start + 0.85 * score @ moves
+        scores[verdict] = score
+    for r in found:
+        if r["page_id"] < 100:
+            trust, distrust = scores["allow"][r["page_id"]], scores["block"][r["page_id"]]
+            assert r["verdict"] == ("block" if distrust > trust else "allow") and abs(r["trust"] - trust) < 0.15
+        else:
+            assert r["verdict"] == seeds[r["page_id"] - 100]

@@ -34,7 +34,7 @@ SHARE = 1.5
 #: How often a source may be repeated at most.
 REPEATS = 2
 #: Documents numbered by one task at a time.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def integral(schedule: Sequence[float]) -> float:

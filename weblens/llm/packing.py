@@ -103,9 +103,13 @@ def pack_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, group: int = G
     return dealt.groupBy("packing_group").applyInPandas(pack, schema)
 
 
-def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces with their place in the packed sequences."""
-    return pack_pieces(written(cut_documents(docs, tokenizer or default_tokenizer()), "pieces"))
+def packed_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Every document's pieces with their place in the packed sequences.
+
+    With ``with_ids`` each piece also carries its tokens, four bytes each, lowest
+    first.  A sequence is its pieces' tokens in the order of ``offset``.
+    """
+    return pack_pieces(written(cut_documents(docs, tokenizer or default_tokenizer(), with_ids=with_ids), "pieces"))
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ STEM_LETTERS = (4, 16)
 
 _ORDER, _DECAY, _SHARPNESS = 4, 0.7, 2
 _WIDTH = 24
-_REMEMBERED = 500_000
+_REMEMBERED = 50_000
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 _EDGES = re.compile(r"^\W+|[\W_]+$")
 
@@ -143,18 +143,18 @@ class Reader:
         for k in range(0, len(new), 4096):
             values = self.landmarks.compare(new[k : k + 4096])
             for row in np.flatnonzero(values.max(axis=1, initial=0) > 0.01):
-                self.close[new[k + row]] = values[row]
+                self.close[new[k + row]] = values[row].copy()  # a view would keep all rows
         self.known.update(new)
 
     def read(self, texts: list[str | None]) -> list[np.ndarray]:
         """Per text, the vectors of the sentences with a word close to a landmark."""
-        texts = [(t or "").lower() for t in texts]
         found: list[np.ndarray] = []
         for first in range(0, len(texts), 64):
-            words = [t.split() for t in texts[first : first + 64]]
+            few = [(t or "").lower() for t in texts[first : first + 64]]
+            words = [t.split() for t in few]
             spelled = [_spelled_out(w) if len({x for x in w if len(x) == 1}) > 2 else [] for w in words]
             self._learn(set().union(*words, *spelled))
-            for text, many, runs in zip(texts[first : first + 64], words, spelled, strict=True):
+            for text, many, runs in zip(few, words, spelled, strict=True):
                 if self.close.keys().isdisjoint(many) and self.close.keys().isdisjoint(runs):
                     found.append(np.zeros((0, len(self.landmarks.words)), np.float32))
                     continue
