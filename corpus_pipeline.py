@@ -2,7 +2,12 @@
 
 Each stage is a function of ``(spark, docs, tables_dir)``; what it returns is
 written as Parquet and read back as the next stage's documents.  All stages but
-the last return the columns of the documents table.
+the last return the columns of the documents table.  The last one returns what a
+trainer reads: token ids with their sequence and their place in it.
+
+Null texts count as empty and fall to the quality rules, like all texts of a few
+words.  Rows that repeat are near duplicates, of which one stays.  Extra columns pass
+through unread.  An empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -41,7 +46,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' tokens, cut into pieces with their places in sequences of 2048 tokens."""
-    return packed_documents(docs)
+    return packed_documents(docs, with_ids=True)
 
 
 STAGES = [
