@@ -212,16 +212,20 @@ def test_input_folder_is_left_alone(spark, small_dir):
     assert sorted(os.listdir(small_dir)) == before
 
 
-def test_clean_on_split_input_has_no_exchange(spark, small_dir, tmp_path):
-    """With enough input splits the parse and clean run where the data is read."""
+def test_clean_on_split_input_shuffles_nothing(spark, small_dir, tmp_path):
+    """With enough input splits the parse and clean run where the data is read; only the month names travel."""
     from weblens.sources import tables as T
 
     many = tmp_path / "many"
     T.access_lines(spark, small_dir).repartition(16).write.parquet(str(many))
     lines = spread_lines(spark.read.parquet(str(many)), min_partitions=4)
     months = T.month_names(spark, small_dir)
-    plan = clean_logs(lines, months)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = clean_logs(lines, months)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
@@ -246,7 +250,9 @@ def test_scale_settings_size_partitions_from_input():
     small = scale_settings(10 * 1024 * 1024, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     large = scale_settings(100 * 1024 ** 4, 8000)
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 * 1024)
+    assert large["spark.sql.shuffle.partitions"] == "20000"
+    assert scale_settings(100 * 1024 ** 4, 20_000)["spark.sql.shuffle.partitions"] == "40000"
+    assert scale_settings(1024 ** 4, 100)["spark.sql.shuffle.partitions"] == "4096"
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

@@ -16,6 +16,7 @@ from weblens.operators import files as FI
 from weblens.operators import quality as Q
 from weblens.operators import reports as R
 from weblens.operators import sessions as S
+from weblens.operators import visits as V
 from weblens.plans.clean import clean_logs as _clean_logs
 from weblens.plans.clean import parse_logs as _parse_logs
 from weblens.sources import tables as T
@@ -177,6 +178,15 @@ def host_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.host_sessions(clean(spark, tables_dir))
 
 
+def host_retention_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.host_retention_by_week(clean(spark, tables_dir))
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the page views of all visits and counts the visits when called."""
+    return V.related_pages(clean(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- 404 analysis
 
 def not_found_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +229,18 @@ def broken_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.broken_link_report(clean(spark, tables_dir))
 
 
+def broken_link_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the paths and how often each worked or was missing when called."""
+    from weblens.operators.redirects import broken_link_suggestions as _f
+
+    return _f(clean(spark, tables_dir))
+
+
+def missing_page_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the 404s per host, endpoint and second when called."""
+    return V.missing_page_scans(clean(spark, tables_dir))
+
+
 def endpoint_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.endpoint_error_rates(clean(spark, tables_dir))
 
@@ -298,6 +320,12 @@ def server_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def peak_load_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from weblens.operators.load import peak_load_by_server as _f
+
+    return _f(clean(spark, tables_dir, keep=["line_id", "log_file"]))
+
+
 def late_arrival_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FI.late_arrival_by_date(clean(spark, tables_dir, keep=["received_at"], keep_timestamp=True))
 
@@ -354,15 +382,19 @@ def dedupe_redelivered_lines(spark: SparkSession, tables_dir: str, *, output: st
     return write_deduplicated(T.access_lines(spark, tables_dir), out)
 
 
-def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_bundle(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
     """Parse once, write every report of the analysis as a table, list them with row counts.
 
-    Runs the writes when called.
+    Runs the writes when called.  Each run writes a new version below
+    ``output``, so reports of two runs never mix.
     """
     from weblens.plans.bundle import write_report_bundle
+    from weblens.session import finish_version, new_version
 
-    out = _output_dir(spark, "report_bundle", tables_dir)
-    return write_report_bundle(lines(spark, tables_dir), T.month_names(spark, tables_dir), out)
+    version = new_version(output or _output_dir(spark, "report_bundle", tables_dir))
+    listed = write_report_bundle(lines(spark, tables_dir), T.month_names(spark, tables_dir), version)
+    finish_version(spark, version)
+    return listed
 
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,6 +443,75 @@ def upsert_daily_host_traffic(
     return table.table()
 
 
+def merge_server_logs(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write all lines in true time order, numbered per UTC date, as a new version below ``output``, and return them.
+
+    Runs the writes when called.
+    """
+    from weblens.plans.archive import read_archive, write_archive
+    from weblens.session import finish_version, new_version
+
+    version = new_version(output or _output_dir(spark, "merge_server_logs", tables_dir))
+    write_archive(lines(spark, tables_dir, numbered=False), T.month_names(spark, tables_dir), version)
+    finish_version(spark, version)
+    return read_archive(spark, version)
+
+
+def land_lines_by_received_date(spark: SparkSession, tables_dir: str, *, target: str | None = None) -> DataFrame:
+    """Store the raw lines by the date they were received and return the stored table.  Runs the write when called."""
+    from weblens.plans.landing import land_lines, landed_lines
+
+    target = target or _output_dir(spark, "land_lines_by_received_date", tables_dir)
+    land_lines(T.access_lines(spark, tables_dir), target)
+    return landed_lines(spark, target)
+
+
+def publish_anonymised_logs(
+    spark: SparkSession, tables_dir: str, *, secret: str = "example-secret", output: str | None = None
+) -> DataFrame:
+    """Write the clean requests without hosts and query strings, as a new version below ``output``, and return them.
+
+    Use a ``secret`` of your own.  Runs the write when called.
+    """
+    from weblens.plans.release import anonymised
+    from weblens.session import new_version
+
+    version = new_version(output or _output_dir(spark, "publish_anonymised_logs", tables_dir))
+    released = anonymised(clean(spark, tables_dir), secret)
+    released.write.parquet(version)
+    return spark.read.schema(released.schema).parquet(version)
+
+
+def ingest_log_folder(spark: SparkSession, folder: str, months, *, output: str | None = None) -> DataFrame:
+    """Clean all raw log files of a folder into a new version below ``output`` and return the clean requests.
+
+    ``weblens.plans.folder.read_rejected`` reads the lines set aside.  Runs the
+    writes when called.
+    """
+    from weblens.plans.folder import read_requests, write_folder
+    from weblens.session import finish_version, new_version
+
+    version = new_version(output or _output_dir(spark, "ingest_log_folder", folder))
+    write_folder(spark, folder, months, version)
+    finish_version(spark, version)
+    return read_requests(spark, version)
+
+
+def report_log_folder(spark: SparkSession, folder: str, months, *, output: str | None = None) -> DataFrame:
+    """Write every report over the raw log files of a folder, and return every figure as a row of its own.
+
+    Runs the writes when called.
+    """
+    from weblens.plans.bundle import write_reports
+    from weblens.plans.folder import all_figures
+    from weblens.session import finish_version, new_version
+
+    version = new_version(output or _output_dir(spark, "report_log_folder", folder))
+    write_reports(ingest_log_folder(spark, folder, months, output=f"{version}/ingest").drop("log_file"), f"{version}/reports")
+    finish_version(spark, version)
+    return all_figures(spark, f"{version}/reports")
+
+
 # ---------------------------------------------------------------- estimates and models
 
 def approx_unique_host_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -460,3 +460,50 @@ _BUNDLED = {
 REPORT_BUNDLE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, count(*) AS n_rows FROM ({sql})" for name, sql in _BUNDLED.items()
 )
+
+MERGE_SERVER_LOGS_SQL = "WITH " + PARSED_LINES_CTE + """,
+lines AS (SELECT DISTINCT line_id, value, time - to_seconds(offset_seconds) AS instant FROM parsed_lines WHERE time IS NOT NULL AND offset_seconds IS NOT NULL)
+SELECT CAST(instant AS DATE) AS archive_date, row_number() OVER (PARTITION BY CAST(instant AS DATE) ORDER BY instant, line_id) AS line_no, instant AS event_at, line_id, value
+FROM lines"""
+
+LANDED_LINES_SQL = """
+SELECT line_id, log_file, line_no, received_at, value, CAST(received_at AS DATE) AS received_date FROM access_lines"""
+
+ANONYMISED_LOGS_SQL = "WITH " + CLEAN_CTE + """
+SELECT sha256('example-secret' || host) AS host_key, method, split_part(endpoint, '?', 1) AS path, protocol, status, content_size, time FROM clean"""
+
+LOG_FOLDER_SQL = "WITH " + CLEAN_CTE + f"\nSELECT log_file, {_CLEAN_COLUMNS} FROM clean"
+
+PEAK_LOAD_BY_SERVER_SQL = "WITH " + CLEAN_CTE + """,
+r AS (SELECT DISTINCT line_id, split_part(log_file, '/', 1) AS server, time, content_size FROM clean WHERE time IS NOT NULL),
+s AS (SELECT server, time, count(*) AS n, sum(content_size) AS bytes FROM r GROUP BY ALL),
+w AS (SELECT server, time, n, CAST(sum(n) OVER minute AS BIGINT) AS requests, CAST(sum(bytes) OVER minute AS BIGINT) AS bytes FROM s
+      WINDOW minute AS (PARTITION BY server ORDER BY time RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECONDS FOLLOWING)),
+o AS (SELECT *, CAST(time AS DATE) AS date, row_number() OVER (PARTITION BY server, CAST(time AS DATE) ORDER BY requests DESC, time) AS place FROM w),
+d AS (SELECT server, date, CAST(sum(n) AS BIGINT) AS n_requests FROM o GROUP BY ALL)
+SELECT server, date, n_requests, requests AS peak_requests, time AS peak_start, bytes AS peak_bytes FROM o JOIN d USING (server, date) WHERE place = 1"""
+
+MISSING_PAGE_SCANS_SQL = "WITH " + CLEAN_CTE + """,
+t AS (SELECT host, time, endpoint, lag(time) OVER (PARTITION BY host ORDER BY time) AS prev FROM clean WHERE time IS NOT NULL AND status = 404),
+r AS (SELECT *, count(*) FILTER (WHERE prev IS NULL OR time - prev > INTERVAL 10 MINUTE) OVER (PARTITION BY host ORDER BY time) AS run FROM t)
+SELECT host, min(time) AS scan_start, max(time) AS scan_end, count(*) AS n_requests, count(DISTINCT endpoint) AS n_endpoints
+FROM r GROUP BY host, run HAVING count(DISTINCT endpoint) >= 3"""
+
+HOST_RETENTION_BY_WEEK_SQL = "WITH " + CLEAN_CTE + """,
+w AS (SELECT DISTINCT host, CAST(date_trunc('week', time) AS DATE) AS week FROM clean WHERE time IS NOT NULL),
+f AS (SELECT host, min(week) AS cohort_week FROM w GROUP BY host),
+c AS (SELECT *, count(*) OVER (PARTITION BY cohort_week) AS cohort_hosts FROM f)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS week_no, count(*) AS n_hosts, cohort_hosts, count(*) / cohort_hosts AS share
+FROM w JOIN c USING (host) GROUP BY cohort_week, week, cohort_hosts"""
+
+RELATED_PAGES_SQL = "WITH " + CLEAN_CTE + """,
+t AS (SELECT *, lag(time) OVER (PARTITION BY host ORDER BY time) AS prev FROM clean WHERE time IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (WHERE prev IS NULL OR time - prev > INTERVAL 30 MINUTE) OVER (PARTITION BY host ORDER BY time) AS visit FROM t),
+p AS (SELECT DISTINCT host, visit, split_part(endpoint, '?', 1) AS page FROM v
+      WHERE status = 200 AND split_part(endpoint, '?', 1) <> '' AND NOT regexp_matches(split_part(endpoint, '?', 1), '\\.(gif|jpg|png|ico|css|js)$', 'i')),
+n AS (SELECT page, count(*) AS n FROM p GROUP BY page HAVING 1000 * count(*) >= (SELECT count(DISTINCT (host, visit)) FROM p)),
+f AS (SELECT p.* FROM p JOIN n USING (page)),
+b AS (SELECT a.page, b.page AS related_page, count(*) AS n_visits FROM f a JOIN f b ON a.host = b.host AND a.visit = b.visit AND a.page <> b.page GROUP BY ALL),
+s AS (SELECT b.*, n_visits / (x.n + y.n - n_visits) AS similarity FROM b JOIN n x ON x.page = b.page JOIN n y ON y.page = related_page)
+SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page) AS INTEGER) AS rank, related_page, n_visits, similarity
+FROM s QUALIFY rank <= 5"""

@@ -62,3 +62,25 @@ def host_sessions(clean: DataFrame, *, gap_minutes: int = 30, chunk_hours: int =
         F.max("session_end").alias("session_end"),
         F.sum("n_requests").cast("bigint").alias("n_requests"),
     ).select("host", "session_start", "session_end", "n_requests")
+
+
+def with_visits(requests: DataFrame, *, gap_minutes: int, chunk_hours: int = 6) -> DataFrame:
+    """``requests`` (``host, time`` and other columns) with ``visit_start``, the first time of the visit they belong to.
+
+    Visits are those of ``host_sessions``, found piece by piece in the same way.
+    ``requests`` is read twice and should be a stored table; all rows need a time.
+    """
+    gap, chunk = gap_minutes * 60, chunk_hours * 3600
+    t = P.wall_clock_epoch_seconds("time")
+    timed = requests.withColumn("_t", t).withColumn("_chunk", F.floor(F.col("_t") / chunk))
+    in_chunk = Window.partitionBy("host", "_chunk").orderBy("_t")
+    starts = F.coalesce((F.col("_t") - F.lag("_t").over(in_chunk) > gap).cast("int"), F.lit(1))
+    local = timed.withColumn("_starts", starts).withColumn("_piece", F.sum("_starts").over(in_chunk))
+    pieces = local.groupBy("host", "_chunk", "_piece").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.min("time").alias("_time")
+    )
+    by_host = Window.partitionBy("host").orderBy("_first")
+    goes_on = F.coalesce(F.col("_first") - F.lag("_last").over(by_host) <= gap, F.lit(False))
+    opening = pieces.withColumn("_opening", F.when(~goes_on, F.col("_time")))
+    visits = opening.select("host", "_chunk", "_piece", F.last("_opening", ignorenulls=True).over(by_host).alias("visit_start"))
+    return local.join(visits, ["host", "_chunk", "_piece"]).select(*requests.columns, "visit_start")

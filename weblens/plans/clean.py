@@ -56,7 +56,8 @@ def add_time(parsed: DataFrame, months: DataFrame | Mapping[str, int], *, keep_t
     if isinstance(months, Mapping):
         out = parsed.withColumn("time", P.parse_time("timestamp", months))
     else:
-        names = months.groupBy(F.col("abbr").alias("_month_text")).agg(F.min("month").alias("_month_no"))
+        # In one partition, the few names are grouped without a shuffle.
+        names = months.coalesce(1).groupBy(F.col("abbr").alias("_month_text")).agg(F.min("month").alias("_month_no"))
         out = (
             parsed.withColumn("_month_text", P.month_text(F.col("timestamp")))
             .join(names, "_month_text", "left")

@@ -7,11 +7,11 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# The driver tracks one block per map task and shuffle partition; beyond a few
+# The driver tracks one block per map task and shuffle partition; beyond some ten
 # thousand partitions that costs more than smaller partitions save.
-MAX_SHUFFLE_PARTITIONS = 4000
+MAX_SHUFFLE_PARTITIONS = 20_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,6 +53,13 @@ def fresh_job_dir(spark: SparkSession, name: str) -> str:
     return job_dir(spark, name, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once to the shared folder and read back, for jobs that use them several times."""
+    path = fresh_job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lasting_dir(spark: SparkSession, *parts: str) -> str:
     """A folder that is the same in every session with the same ``spark.checkpoint.dir``.
 
@@ -68,6 +75,12 @@ def new_version(output: str) -> str:
     return f"{output.rstrip('/')}/version={time.time_ns()}"
 
 
+def finish_version(spark: SparkSession, version: str) -> None:
+    """Mark a version made of several tables as finished, once all of them are written."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
 def newest_version(spark: SparkSession, output: str) -> str | None:
     """The folder of the last finished write below ``output``."""
     versions = finished_parts(spark, output, "version")
@@ -86,6 +99,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def any_path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything fits a pattern such as ``/logs/*.parquet``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath))
+
+
 def finished_parts(spark: SparkSession, path: str, key: str) -> dict[int, str]:
     """The folders ``<path>/<key>=N`` whose write has finished, by ``N``; those of a stopped write are left out."""
     jvm = spark.sparkContext._jvm
@@ -107,7 +127,7 @@ def scale_settings(total_input_bytes: int, total_cores: int) -> dict[str, str]:
     """Session settings sized for an input of ``total_input_bytes`` on ``total_cores`` cores.
 
     * Input splits of 256 MiB and shuffle partitions of roughly 256 MiB of
-      input each (at least twice the cores), which adaptive execution then
+      input each (20,000 at most, but at least twice the cores), which adaptive execution then
       coalesces or splits at run time from the real shuffle sizes.
     * Skewed join partitions are split, and a few output files may stay open
       per task so partitioned writes (clean and quarantined rows) need no sort.

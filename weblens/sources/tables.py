@@ -4,9 +4,10 @@
 delivered files and ``month_names`` maps month abbreviations to numbers.  Only
 the columns a job uses are read: Spark prunes the rest at the Parquet scan.
 
-A folder without ``access_lines.parquet`` is taken as a folder of raw log files,
+A folder without any Parquet table is taken as a folder of raw log files,
 gzip or plain, in any sub-folders: the same three tables are then read from the
-files themselves and from the English month names.
+files themselves and from the English month names.  A folder with other Parquet
+tables but no ``access_lines.parquet`` is an error.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.session import path_exists
+from weblens.session import any_path_exists, path_exists
 from weblens.sources.text import read_log_lines
 
 ACCESS_LINES = "access_lines"
@@ -32,7 +33,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def holds_raw_files(spark: SparkSession, tables_dir: str) -> bool:
-    return not path_exists(spark, table_path(tables_dir, ACCESS_LINES))
+    if path_exists(spark, table_path(tables_dir, ACCESS_LINES)):
+        return False
+    if any_path_exists(spark, f"{tables_dir.rstrip('/')}/*.parquet"):
+        raise FileNotFoundError(f"{tables_dir} holds Parquet tables, but no {ACCESS_LINES}.parquet")
+    return True
 
 
 def access_lines(spark: SparkSession, tables_dir: str, *, numbered: bool = True) -> DataFrame:
