@@ -6,8 +6,8 @@ the last return the columns of the documents table.  The last one returns what a
 trainer reads: token ids with their sequence and their place in it.
 
 Null texts count as empty and fall to the quality rules, like all texts of a few
-words.  Rows that repeat are near duplicates, of which one stays.  Extra columns pass
-through unread.  An empty table gives empty results.
+words.  Rows that repeat with one ``doc_id`` are one document and stay or go together.
+Extra columns pass through unread.  An empty table gives empty results.
 """
 
 from __future__ import annotations
