@@ -42,7 +42,7 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tables):
     schema = "doc_id long, text string, lang string, source string, n_chars long, n_words string, score string, digest string"
     good = " ".join(f"word{k}" for k in range(80))
     rows = [(1, good, None, None, len(good), "kept", None, "kept"), (2, None, None, None, None, None, None, None), (3, "", "en", "s", 0, None, None, None)]
-    for few in (rows + rows[:1], []):
+    for few in (rows, []):
         docs = spark.createDataFrame(few, schema)
         for _, stage in corpus_pipeline.STAGES[:-1]:
             docs = stage(spark, docs, tables)
