@@ -18,7 +18,7 @@ from weblens.operators import visits
 from weblens.operators.redirects import broken_link_suggestions
 from weblens.plans.archive import read_without_time, write_archive
 from weblens.plans.folder import read_rejected
-from weblens.plans.landing import land_lines, landed_lines, received_between
+from weblens.plans.landing import batch_lines, land_lines, land_new_lines, landed_lines
 from weblens.session import job_dir, newest_version
 from weblens.sources import tables as T
 
@@ -85,11 +85,20 @@ def test_landing_replaces_its_dates_and_no_others(spark, small_dir):
     assert changed == {"received_date=2026-03-10"} and landed_lines(spark, target).count() == count
 
     start, end = datetime(2026, 3, 10, 6, tzinfo=timezone.utc), datetime(2026, 3, 12, tzinfo=timezone.utc)
-    few = received_between(landed_lines(spark, target), start, end)
+    few = batch_lines(landed_lines(spark, target), start, end)
     assert {f.split("received_date=")[1][:10] for f in few.inputFiles()} >= {"2026-03-10"}
     plan = few._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "received_date" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
-    assert few.count() == received_between(lines, start, end).count()
+    assert few.count() == batch_lines(lines, start, end).count()
+
+
+def test_new_lines_are_landed_without_reading_older_dates(spark, small_dir):
+    target, lines = fresh(spark, "landed"), T.access_lines(spark, small_dir)
+    land_new_lines(batch_lines(lines, datetime(2000, 1, 1), datetime(2026, 3, 20, 15, tzinfo=timezone.utc)), target)
+    old = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/received_date=*/*.parquet") if "2026-03-20" not in f}
+    landed = land_new_lines(lines, target)
+    assert all(os.path.getmtime(f) == at for f, at in old.items())
+    assert sorted(map(tuple, landed.drop("received_date").collect())) == sorted(map(tuple, lines.select(*landed.columns[:-1]).collect()))
 
 
 def test_released_files_hold_neither_hosts_nor_the_secret(spark, small_dir):

@@ -403,6 +403,13 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _chart_series(clean(spark, tables_dir))
 
 
+def _received_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines by the date they were received; brings that table up to date, reading only lines of its newest date or later."""
+    from weblens.plans.landing import land_new_lines
+
+    return land_new_lines(T.access_lines(spark, tables_dir, numbered=False), _output_dir(spark, "received_lines", tables_dir))
+
+
 def incremental_ingest_files(
     spark: SparkSession, tables_dir: str, *, step_days: int = 7, target: str | None = None
 ) -> DataFrame:
@@ -415,7 +422,7 @@ def incremental_ingest_files(
     """
     from weblens.plans.incremental import IncrementalIngest, delivery_cutoffs, file_availability
 
-    all_lines = lines(spark, tables_dir)
+    all_lines = _received_lines(spark, tables_dir)
     files = T.log_files(spark, tables_dir)
     months = T.month_names(spark, tables_dir)
     ingest = IncrementalIngest(spark, target or _output_dir(spark, "incremental_ingest_files", tables_dir))
@@ -437,9 +444,7 @@ def upsert_daily_host_traffic(
     from weblens.plans.upsert import DailyHostTraffic
 
     table = DailyHostTraffic(spark, target or _output_dir(spark, "upsert_daily_host_traffic", tables_dir))
-    table.merge_arrivals(
-        T.access_lines(spark, tables_dir, numbered=False), T.month_names(spark, tables_dir), period_days
-    )
+    table.merge_arrivals(_received_lines(spark, tables_dir), T.month_names(spark, tables_dir), period_days)
     return table.table()
 
 

@@ -33,10 +33,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
+from weblens.plans.archive import utc_date
 from weblens.plans.clean import clean_logs
+from weblens.plans.landing import on_dates
 from weblens.session import finished_parts, path_exists
+from weblens.sources.text import spread_lines
 
-LEDGER_SCHEMA = "log_file STRING, available_at TIMESTAMP, after TIMESTAMP, through TIMESTAMP"
+LEDGER_SCHEMA = "log_file STRING, available_at TIMESTAMP, since TIMESTAMP, after TIMESTAMP, through TIMESTAMP"
 CLEAN_SCHEMA = (
     "host STRING, method STRING, endpoint STRING, protocol STRING, status INT, content_size BIGINT, time TIMESTAMP_NTZ"
 )
@@ -54,13 +57,13 @@ class RunResult:
 
 
 def file_availability(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``log_file, available_at, through``: when each file could first be ingested, and when its last line arrived."""
+    """``log_file, available_at, since, through``: when each file could first be ingested, and when its first and last line arrived."""
     last_line = lines.groupBy("log_file").agg(
-        F.max("received_at").alias("last_received"), F.max(arrived_at()).alias("through")
+        F.max("received_at").alias("last_received"), F.max(arrived_at()).alias("through"), F.min(arrived_at()).alias("since")
     )
     listed = files.select(F.col("file_name").alias("log_file"), "delivered_at").dropDuplicates(["log_file"])
     return last_line.join(listed, "log_file", "left").select(
-        "log_file", F.coalesce(F.col("delivered_at"), F.col("last_received")).alias("available_at"), "through"
+        "log_file", F.coalesce(F.col("delivered_at"), F.col("last_received")).alias("available_at"), "since", "through"
     )
 
 
@@ -92,7 +95,7 @@ class IncrementalIngest:
         """Record the next run's files in the ledger; returns its number, or None when nothing is new."""
         ready = availability if as_of is None else availability.filter(F.col("available_at") <= F.lit(as_of))
         ready = ready.join(self._taken(), F.col("log_file").eqNullSafe(F.col("_file")), "left")
-        ready = ready.filter("after IS NULL OR through > after").select("log_file", "available_at", "after", "through")
+        ready = ready.filter("after IS NULL OR through > after").select("log_file", "available_at", "since", "after", "through")
         if ready.isEmpty():
             return None
         run = max(self.runs(), default=0) + 1
@@ -100,12 +103,19 @@ class IncrementalIngest:
         return run
 
     def write_run(self, run: int, lines: DataFrame, months: DataFrame | Mapping[str, int]) -> None:
-        """Clean the run's lines and write them as the run's data (replacing any partial attempt)."""
+        """Clean the run's lines and write them as the run's data (replacing any partial attempt).
+
+        Of a table of lines by received date, only the dates that the run's lines came on are read.
+        """
         files = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.ledger}/run={run}")
+        day = lambda moment: utc_date(F.unix_seconds(moment))
+        earliest = F.coalesce("after", "since", F.lit("0001-01-02 00:00:00").cast("timestamp"))
+        dates = files.agg(F.min(day(earliest)), F.max(day(F.col("through")))).first()
+        lines = on_dates(lines, *dates)
         files = files.withColumnRenamed("log_file", "_file")
         new = (arrived_at() <= F.col("through")) & (F.col("after").isNull() | (arrived_at() > F.col("after")))
         taken = lines.join(files, F.col("log_file").eqNullSafe(F.col("_file")) & new, "left_semi")
-        clean_logs(taken, months).write.mode("overwrite").parquet(f"{self.data}/run={run}")
+        clean_logs(spread_lines(taken), months).write.mode("overwrite").parquet(f"{self.data}/run={run}")
 
     def run_once(
         self,

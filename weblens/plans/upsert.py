@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions import parse as P
 from weblens.plans.clean import clean_logs
+from weblens.plans.landing import batch_lines
 from weblens.session import finished_parts, path_exists, shared_dir
 from weblens.sources.text import spread_lines
 
@@ -104,7 +105,7 @@ class DailyHostTraffic:
             last = max(known)
             start, end = self.spark.read.schema(period).parquet(known[last]).first()
             self.merge(spread_lines(batch_lines(lines, start, end)), months, last)
-            lines = lines.filter(F.col("received_at") >= F.lit(end))
+            lines = batch_lines(lines, end)
         for seq, start, end in arrival_batches(lines, period_days):
             batch = self.spark.createDataFrame([(start, end)], period).coalesce(1)
             batch.write.mode("overwrite").parquet(f"{folder}/batch={last + seq}")
@@ -139,7 +140,3 @@ def arrival_batches(lines: DataFrame, period_days: int) -> list[tuple[int, objec
         out.append((seq, start, end))
         seq, start = seq + 1, end
     return out
-
-
-def batch_lines(lines: DataFrame, start, end) -> DataFrame:
-    return lines.filter((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
