@@ -8,7 +8,11 @@ The result has one row per turn and participant, in order, with the place of
 its text in the rendered dialogue and the part to learn from.  A dialogue is
 never gathered into one row, so its length doesn't matter.
 
-A null role speaks as ``unknown`` and a null text is empty.  Turns without a
+Markers between turns begin with ``<|``.  Where a text or a role holds that itself, it
+is rendered as ``<\\|``, so that nobody can forge a turn.
+
+A null role speaks as ``unknown`` and a null text is empty.  A dialogue of system
+turns alone has no participants and no rendering.  Turns without a
 conversation id belong to no dialogue and are left out.  Repeated turns stay.
 """
 
@@ -30,9 +34,8 @@ def perspectives(turns: DataFrame) -> DataFrame:
     rendered dialogue.  ``start`` and the part to learn from count its code
     points, the end exclusive; the latter is null for other speakers' turns.
     """
-    said = turns.where("conv_id is not null").select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    plain = lambda column, default: F.replace(F.coalesce(column, F.lit(default)), F.lit("<|"), F.lit(r"<\|")).alias(column)
+    said = turns.where("conv_id is not null").select("conv_id", "turn", plain("role", "unknown"), plain("text", ""))
     speakers = said.where(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
     own = F.col("role") == F.col("speaker")
     header = (

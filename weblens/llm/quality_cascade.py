@@ -2,9 +2,9 @@
 
 Each rule rejects documents by figures of their text: length, repetition,
 symbols, shouting, repeated lines.  Rules differ in cost and in how much they
-reject.  Both are estimated on a sample, and the rules then run in order of
-rejections per second, so that most rejected documents never reach the dear
-ones.  The order decides the speed only; a document stays if it passes all.
+reject.  Both are estimated on a sample drawn by hash, and the rules then run in
+order of rejections per second, so that most rejected documents never reach the
+dear ones.  The order decides the speed only; a document stays if it passes all.
 
 Words are runs of characters other than ASCII white space.  A null text counts
 as a text without words, which is rejected as too short.  Texts are read whole.
@@ -13,7 +13,7 @@ as a text without words, which is rejected as too short.  Texts are read whole.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
 
@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from weblens.llm.tables import documents, written
 
 SAMPLE_ROWS = 500
+#: How often a rule reads the sample while it is timed, as one reading takes less than starting a job.
+SAMPLE_READINGS = 4
 SYMBOLS = "#*$%&|<>"
 
-# A window's place in its text takes the lower bits of a number, its hash the upper ones.
-_PLACE_BITS = 26
-
 
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
@@ -40,18 +39,21 @@ def window_hashes(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2]))
 
 
-def repeated_places(hashes: Column, ranked: Column) -> Column:
+def ranked_places(hashes: Column) -> Column:
+    """Each window's hash and place, sorted so that equal windows are neighbours."""
+    return F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+
+
+def repeated_places(ranked: Column) -> Column:
     """Places of the windows found more than once; ``ranked`` is from ``ranked_places``."""
-    place = lambda x: x.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-    same = lambda x, y: (F.shiftright(x, _PLACE_BITS) == F.shiftright(y, _PLACE_BITS)) & (hashes[place(x)] == hashes[place(y)])
     last = F.size(ranked) - 1
-    repeated = F.filter(ranked, lambda x, i: ((i > 0) & same(x, ranked[F.greatest(i - 1, F.lit(0))])) | ((i < last) & same(x, ranked[F.least(i + 1, last)])))
-    return F.transform(repeated, place)
+    same = lambda x, i: ranked[i]["hash"] == x["hash"]
+    repeated = F.filter(ranked, lambda x, i: ((i > 0) & same(x, F.greatest(i - 1, F.lit(0)))) | ((i < last) & same(x, F.least(i + 1, last))))
+    return F.transform(repeated, lambda x: x["place"])
 
 
-def ranked_places(hashes: Column) -> Column:
-    """Places of the windows with part of their hash, sorted so that equal windows are neighbours."""
-    return F.sort_array(F.transform(hashes, lambda h, i: F.shiftleft(F.shiftright(h, _PLACE_BITS), _PLACE_BITS) + i))
+def shouts(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, "[^!]+", "")).cast("long")
 
 
 def measured(docs: DataFrame, *names: str) -> DataFrame:
@@ -65,7 +67,7 @@ def measured(docs: DataFrame, *names: str) -> DataFrame:
     steps = docs.withColumns({"_words": words_of(F.col("text")), "_lines": lines})
     steps = steps.withColumn("_hashes", window_hashes(F.col("_words")))
     steps = steps.withColumn("_ranked", ranked_places(F.col("_hashes")))
-    steps = steps.withColumn("_repeated", repeated_places(F.col("_hashes"), F.col("_ranked")))
+    steps = steps.withColumn("_repeated", repeated_places(F.col("_ranked")))
     places = F.col("_repeated")
     covered = F.array_union(F.array_union(places, F.transform(places, lambda p: p + 1)), F.transform(places, lambda p: p + 2))
     figures = {
@@ -75,7 +77,7 @@ def measured(docs: DataFrame, *names: str) -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.size(covered),
         "n_lines": F.size("_lines"),
-        "n_shouts": F.length(F.regexp_replace(text, "[^!]+", "")),
+        "n_shouts": shouts(text),
     }
     wanted = [figures[name].cast("long").alias(name) for name in names or figures]
     others = [c for c in docs.columns if c not in (names or figures)]
@@ -93,15 +95,26 @@ RULES: Mapping[str, tuple[tuple[str, ...], str]] = {
 }
 
 
-def rule_order(docs: DataFrame, rules: Mapping[str, tuple[tuple[str, ...], str]] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules by rejections per second, measured on at most ``rows`` documents."""
-    sample = written(docs.select("text").limit(rows), "rule-sample")
-    worth = {}
-    for name, (figures, condition) in rules.items():
-        rejected = measured(sample, *figures).agg(F.count_if(F.expr(condition)).alias("n"))
-        rejected.first()  # compiles the plan, which isn't part of the cost
+def rule_order(docs: DataFrame, rules: Mapping[str, tuple[tuple[str, ...], str]] = RULES, known: Collection[str] = (), rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of the rules by rejections per second, measured on about ``rows`` documents.
+
+    ``known`` figures are there already and cost a rule nothing.
+    """
+    one_in = max(1, docs.count() // rows)
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
+    sample = written(measured(drawn, *known) if known else drawn, "rule-sample")
+    readings = sample.withColumn("_reading", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_READINGS))))
+
+    def timed(df: DataFrame) -> tuple[int, float]:
+        df.first()  # compiles the plan, which isn't part of the cost
         began = time.perf_counter()
-        worth[name] = (rejected.first()["n"] + 1) / max(time.perf_counter() - began, 1e-6)
+        return df.first()[0], time.perf_counter() - began
+
+    worth, idle = {}, timed(readings.agg(F.count("text")))[1]
+    for name, (figures, condition) in rules.items():
+        new = [f for f in figures if f not in known]
+        rejected, seconds = timed((measured(readings, *new) if new else readings).agg(F.count_if(F.expr(condition))))
+        worth[name] = (rejected + 1) / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda name: -worth[name])
 
 
@@ -120,12 +133,24 @@ def keep_good(docs: DataFrame, rules: Mapping[str, tuple[tuple[str, ...], str]]
     return left.select("_row.*")
 
 
+#: Figures that are reported for every document, and the rules that reject by them alone.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+BASE_RULES = ("too_short", "repetitive")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The figures of every document and whether the cascade keeps it."""
-    docs = documents(spark, tables_dir)
-    rejected = {name: F.expr(condition) for name, (_, condition) in RULES.items()}
-    any_rule = reduce(or_, (rejected[name] for name in rule_order(docs)))
-    return measured(docs.select("doc_id", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (rejected["too_short"] | rejected["repetitive"]).alias("base_failed"), (~any_rule).alias("kept"),
+    """The reported figures of every document and whether the cascade keeps it.
+
+    Figures beyond those are computed only for documents that all rules before
+    let pass.
+    """
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    others = {name: rule for name, rule in RULES.items() if name not in BASE_RULES}
+    base_failed = reduce(or_, (F.expr(RULES[name][1]) for name in BASE_RULES))
+    kept = F.when(base_failed, False)
+    for name in rule_order(docs, others, REPORTED):
+        kept = kept.when(F.expr(others[name][1]), False)  # later conditions aren't evaluated once one holds
+    judged = measured(docs, *REPORTED).withColumn("n_shouts", shouts(F.coalesce("text", F.lit(""))))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"), kept.otherwise(True).alias("kept")
     )
