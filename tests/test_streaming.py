@@ -91,6 +91,14 @@ def test_watermarked_hourly_counts_never_exceed_the_exact_counts(spark, odd):
     assert sum(got.values()) >= 0.95 * sum(closed.values())
 
 
+def test_fast_clock_lines_are_kept(spark, odd):
+    out = _run_in_two_parts(spark, odd, SJ.start_fast_clock_lines_stream)
+    expected = duck(odd).execute(
+        "WITH " + S.CLEAN_CTE + """
+        SELECT value FROM clean WHERE epoch(time) - offset_seconds > epoch(received_at) + 600 ORDER BY value""").fetchall()
+    assert [tuple(r) for r in spark.read.parquet(out).select("value").orderBy("value").collect()] == expected
+
+
 def test_stopped_first_writes_are_passed_over(spark, tmp_path):
     """Folders as a stopped write leaves them: without a finished file."""
     from weblens.plans.incremental import IncrementalIngest

@@ -263,6 +263,22 @@ def start_top_not_found_endpoints_stream(
 CLOCK_AHEAD_SECONDS = 600
 
 
+def _with_instant(lines: DataFrame, months) -> DataFrame:
+    """Clean requests with their ``instant`` and the ``latest`` one that an honest clock can give."""
+    rows = clean_logs(lines, months, keep=["value", "received_at"], keep_timestamp=True)
+    instant = F.timestamp_seconds(P.event_epoch_seconds("time", "timestamp"))
+    latest = F.col("received_at") + F.make_dt_interval(secs=F.lit(CLOCK_AHEAD_SECONDS))
+    return rows.select("value", "received_at", instant.alias("instant"), latest.alias("latest"))
+
+
+def start_fast_clock_lines_stream(
+    lines: DataFrame, months, output: str, checkpoint: str, *, trigger: dict | None = None
+) -> StreamingQuery:
+    """Lines that the watermarked counts leave out because their clock is fast: ``value, received_at, instant``."""
+    ahead = _with_instant(lines, months).filter("instant > latest").drop("latest")
+    return _start(ahead.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint, trigger)
+
+
 def start_hourly_requests_watermarked_stream(
     lines: DataFrame,
     months,
@@ -281,11 +297,9 @@ def start_hourly_requests_watermarked_stream(
     keeps the state small.  Lines without a usable time are left out, and so
     are lines from clocks more than ``CLOCK_AHEAD_SECONDS`` fast: one of them
     would push the watermark past all honest lines.
+    ``start_fast_clock_lines_stream`` keeps those.
     """
-    rows = clean_logs(lines, months, keep=["received_at"], keep_timestamp=True)
-    instant = F.timestamp_seconds(P.event_epoch_seconds("time", "timestamp"))
-    latest = F.col("received_at") + F.make_dt_interval(secs=F.lit(CLOCK_AHEAD_SECONDS))
-    timed = rows.select(instant.alias("instant"), latest.alias("latest")).filter("instant <= latest").select("instant")
+    timed = _with_instant(lines, months).filter("instant <= latest").select("instant")
     agg = (
         timed.withWatermark("instant", allowed_lateness)
         .groupBy(F.window("instant", "1 hour").alias("w"))
