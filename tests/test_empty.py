@@ -9,7 +9,7 @@ from weblens import jobs
 EMPTY_OK = {
     "table_shape", "null_line_count", "null_counts", "pattern_coverage", "audit_logs", "blank_counts",
     "content_size_summary", "content_size_stats", "distinct_status_count", "unique_host_count",
-    "not_found_count", "approx_unique_host_count", "approx_content_size_quantiles", "report_bundle",
+    "not_found_count", "approx_unique_host_count", "approx_content_size_quantiles", "report_bundle", "report_log_folder",
 }
 
 

@@ -13,7 +13,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck, rows_of_duck
 from weblens import jobs
 from weblens.operators import reference_sql as S
-from weblens.session import job_dir
+from weblens.session import job_dir, newest_version
 from weblens.sources import tables as T
 
 
@@ -46,9 +46,13 @@ def test_dedupe_keeps_one_row_per_line_id(spark, odd_dir):
 def test_report_bundle_writes_every_report(spark, small_dir, con):
     from weblens.plans.bundle import read_report
 
-    listing = jobs.report_bundle(spark, small_dir)
+    target = fresh(spark, "reports")
+    jobs.report_bundle(spark, small_dir, output=target)
+    first = newest_version(spark, target)
+    listing = jobs.report_bundle(spark, small_dir, output=target)
     assert_same_rows(listing, con, S.REPORT_BUNDLE_SQL)
-    out = jobs._output_dir(spark, "report_bundle", small_dir)
+    out = newest_version(spark, target)
+    assert out != first
     assert_same_rows(read_report(spark, out, "top_not_found_endpoints"), con, S.TOP_NOT_FOUND_ENDPOINTS_SQL)
     assert_same_rows(read_report(spark, out, "avg_daily_requests_per_host"), con, S.AVG_DAILY_REQUESTS_PER_HOST_SQL)
 

@@ -487,7 +487,7 @@ def publish_anonymised_logs(
     return spark.read.schema(released.schema).parquet(version)
 
 
-def ingest_log_folder(spark: SparkSession, folder: str, months, *, output: str | None = None) -> DataFrame:
+def ingest_log_folder(spark: SparkSession, folder: str, months=T.MONTH_NUMBERS, *, output: str | None = None) -> DataFrame:
     """Clean all raw log files of a folder into a new version below ``output`` and return the clean requests.
 
     ``weblens.plans.folder.read_rejected`` reads the lines set aside.  Runs the
@@ -502,7 +502,7 @@ def ingest_log_folder(spark: SparkSession, folder: str, months, *, output: str |
     return read_requests(spark, version)
 
 
-def report_log_folder(spark: SparkSession, folder: str, months, *, output: str | None = None) -> DataFrame:
+def report_log_folder(spark: SparkSession, folder: str, months=T.MONTH_NUMBERS, *, output: str | None = None) -> DataFrame:
     """Write every report over the raw log files of a folder, and return every figure as a row of its own.
 
     Runs the writes when called.

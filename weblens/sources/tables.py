@@ -22,6 +22,7 @@ ACCESS_LINES = "access_lines"
 LOG_FILES = "log_files"
 MONTH_NAMES = "month_names"
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+MONTH_NUMBERS = {name: number for number, name in enumerate(MONTHS, 1)}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -65,5 +66,5 @@ def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``abbr, month``; the month lookup used to read log times."""
     if holds_raw_files(spark, tables_dir):
-        return spark.createDataFrame([(name, k) for k, name in enumerate(MONTHS, 1)], "abbr STRING, month INT")
+        return spark.createDataFrame(list(MONTH_NUMBERS.items()), "abbr STRING, month INT")
     return read_table(spark, tables_dir, MONTH_NAMES)
