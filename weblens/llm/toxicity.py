@@ -37,7 +37,7 @@ STEM_LETTERS = (4, 16)
 
 _ORDER, _DECAY, _SHARPNESS = 4, 0.7, 2
 _WIDTH = 24
-_REMEMBERED = 50_000
+_REMEMBERED = 200_000
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 _EDGES = re.compile(r"^\W+|[\W_]+$")
 
