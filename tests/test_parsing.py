@@ -194,6 +194,23 @@ def test_parse_scan_reads_only_the_line(spark, small_dir):
     assert "ReadSchema: struct<value:string>" in plan
 
 
+def test_bad_rows_tests_every_line_with_one_pattern(spark, tmp_path):
+    from weblens import jobs
+
+    # Made-up lines: one whole, the others without a size, a status, a request or any text.
+    start = 'h.example - - [01/Mar/2026:10:00:00 +0000] '
+    lines = [start + '"GET /a HTTP/1.0" 200 5', start + '"GET /b HTTP/1.0" 304 -', start + '"GET /c HTTP/1.0"', start, "", None]
+    raw = spark.createDataFrame([(line,) for line in lines], "value STRING")
+    raw.write.parquet(f"{tmp_path}/access_lines.parquet")
+    found = jobs.bad_rows(spark, str(tmp_path))
+    parsed = parse_logs(raw).collect()
+    assert sorted(map(repr, found.collect())) == sorted(repr(row) for row in parsed if None in tuple(row))
+    assert found.count() == 5
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    tests = [line for line in plan.splitlines() if "Filter" in line and "isnull" in line]
+    assert len(tests) == 1 and tests[0].count("regexp_extract") == 1
+
+
 def test_clean_drops_only_missing_status(spark, odd_dir):
     from weblens import jobs
 

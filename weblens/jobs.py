@@ -61,7 +61,8 @@ def null_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.bad_rows(parsed(spark, tables_dir))
+    # A line with a size has all other fields too, so only lines without one need to be parsed.
+    return Q.bad_rows(_parse_logs(Q.lines_missing_size(lines(spark, tables_dir, numbered=False))))
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
